@@ -6,12 +6,14 @@ partitioned by a hot key (one file or collection holding a third of all
 rows), sorts that whole input in one task. Here the order key is cut into
 ranges instead:
 
-1. a seeded sample of the key gives at most ``buckets - 1`` range bounds
-   (a list of that fixed size reaches the driver, nothing else);
-2. every row gets the number of its range, so a hot key spans many ranges;
-3. the per-(range, group) totals form a small table whose prefix sums are
+1. every row gets a range: an expression of the order key that never
+   decreases along it (the day of a timestamp, ``line_no div 65536``), or,
+   when no such expression exists, its place among at most ``buckets - 1``
+   bounds taken from a seeded sample of the key (a list of that fixed size
+   reaches the driver, nothing else); a hot key spans many ranges;
+2. the per-(range, group) totals form a small table whose prefix sums are
    the offsets of each range;
-4. a window inside each (range, group) adds the local running total.
+3. a window inside each (range, group) adds the local running total.
 
 The join with the offsets and the final window share one hash partitioning,
 so the input is shuffled once.
@@ -69,33 +71,43 @@ def _bucket_expr(df: DataFrame, keys: Sequence[str], bounds: list[tuple]) -> Col
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, Column],
-                   group_cols: Sequence[str] = (), buckets: int | None = None,
-                   seed: int = 17) -> DataFrame:
+                   group_cols: Sequence[str] = (), bucket: Sequence[Column] | None = None,
+                   buckets: int | None = None, seed: int = 17) -> DataFrame:
     """Add an inclusive running sum for each ``name -> numeric Column`` in ``totals``.
 
     Sums run over ``order_cols`` (ascending) within ``group_cols``; group keys
-    must be non-null. Rows tied on the whole order key are summed in an
-    arbitrary but consistent order.
+    must be non-null. ``bucket`` gives range expressions that never decrease
+    along the order (such as ``line_no div 65536`` or the day of a
+    timestamp); without it, ranges come from a seeded sample of the key.
+    Rows tied on the whole order key are summed in an arbitrary but
+    consistent order.
     """
     group_cols = list(group_cols)
     keys = group_cols + list(order_cols)
-    n = buckets or _default_buckets(df)
-    bounds = _range_bounds(df, keys, n, seed)
     value_names = {name: f"_v_{i}" for i, name in enumerate(totals)}
-    staged = df.withColumn(_BUCKET, _bucket_expr(df, keys, bounds))
+    if bucket is None:
+        n = buckets or _default_buckets(df)
+        bounds = _range_bounds(df, keys, n, seed)
+        bucket_exprs = [_bucket_expr(df, keys, bounds).alias(_BUCKET)]
+        bounded = True
+    else:
+        bucket_exprs = [c.alias(f"{_BUCKET}{i}") for i, c in enumerate(bucket)]
+        bounded = False
+    bucket_names = [f"{_BUCKET}{i}" if not bounded else _BUCKET for i in range(len(bucket_exprs))]
+    staged = df.select("*", *bucket_exprs)
     for name, col in totals.items():
         staged = staged.withColumn(value_names[name], col.cast("long"))
 
-    part_keys = [_BUCKET] + group_cols
+    part_keys = bucket_names + group_cols
     per_range = staged.groupBy(*part_keys).agg(
         *[F.sum(v).alias(v) for v in value_names.values()])
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
+    before = Window.partitionBy(*group_cols).orderBy(*bucket_names).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_range.select(
         *part_keys,
         *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_off")
           for v in value_names.values()])
-    if not group_cols:
+    if not group_cols and bounded:
         # At most `buckets` rows: a proven bound for a broadcast.
         offsets = F.broadcast(offsets)
     joined = staged.join(offsets, part_keys, "inner")
@@ -104,15 +116,26 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, C
     out = joined
     for name, v in value_names.items():
         out = out.withColumn(name, F.col(f"{v}_off") + F.sum(v).over(inside))
-    drop = [_BUCKET] + list(value_names.values()) + [f"{v}_off" for v in value_names.values()]
+    drop = bucket_names + list(value_names.values()) + [f"{v}_off" for v in value_names.values()]
     return out.drop(*drop)
 
 
 def with_ordinal(df: DataFrame, order_cols: Sequence[str], name: str,
-                 group_cols: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+                 group_cols: Sequence[str] = (), bucket: Sequence[Column] | None = None,
+                 buckets: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ``order_cols`` order, within ``group_cols`` if given."""
     return running_totals(df, order_cols, {name: F.lit(1)}, group_cols=group_cols,
-                          buckets=buckets)
+                          bucket=bucket, buckets=buckets)
+
+
+def day_bucket(ts: str) -> Column:
+    """Range expression for a timestamp order key: its calendar day."""
+    return F.datediff(F.col(ts).cast("date"), F.lit("1970-01-01").cast("date"))
+
+
+def width_bucket(col: str, width: int) -> Column:
+    """Range expression for an integer order key: consecutive runs of ``width``."""
+    return F.floor(F.col(col) / F.lit(width))
 
 
 def rank_top(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qalens.functions.numbers import nan_to_null
-from qalens.operators.ordering import rank_top, with_ordinal
+from qalens.operators.ordering import day_bucket, rank_top, with_ordinal
 
 
 def metric_total(df: DataFrame, metric: str) -> DataFrame:
@@ -75,7 +75,8 @@ def time_series(df: DataFrame, x: str, y: str) -> DataFrame:
     """Points (x, y) without nulls, numbered 1.. in x then y order; no bucketing."""
     pts = df.select(F.col(x).alias("x"), nan_to_null(y).alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
-    return with_ordinal(pts, ["x", "y"], "point_no").select("point_no", "x", "y")
+    return with_ordinal(pts, ["x", "y"], "point_no", bucket=[day_bucket("x")]).select(
+        "point_no", "x", "y")
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from qalens.functions.dates import coerce_timestamp
 from qalens.functions.numbers import float_text, format_general, nan_to_null
 from qalens.operators import tables as ops
-from qalens.operators.ordering import with_ordinal
+from qalens.operators.ordering import width_bucket, with_ordinal
 from qalens.sources.tables import read_table
 
 # SQL helpers shared by the reference statements below.
@@ -232,7 +232,8 @@ def source_order_series(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed trend: date text and sales in export order, numbered from 1."""
     led = _ledger(spark, folder).select(
         "source_file", "row_no", F.col("date").alias("x"), nan_to_null("sales").alias("y"))
-    numbered = with_ordinal(led, ["source_file", "row_no"], "point_no")
+    numbered = with_ordinal(led, ["source_file", "row_no"], "point_no",
+                            bucket=[F.col("source_file"), width_bucket("row_no", 1 << 16)])
     return numbered.select("point_no", "source_file", "row_no", "x", "y")
 
 
