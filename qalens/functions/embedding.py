@@ -33,11 +33,17 @@ def hashed_embedding(text: Column, buckets: int = HASH_BUCKETS) -> Column:
         tokens, lambda t: (F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long") % buckets)
         .cast("int"))
     zero = F.array_repeat(F.lit(0), buckets)
-    counts = F.aggregate(slots, zero, lambda acc, b: F.transform(
-        acc, lambda x, i: F.when(i == b, x + 1).otherwise(x)))
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, x: a + (x * x).cast("double")))
-    return F.transform(counts, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0))
-                       .cast("float"))
+
+    def normalise(counts: Column) -> Column:
+        # Sum of squares once, then scale every count by it.
+        return F.aggregate(
+            counts, F.lit(0.0), lambda acc, x: acc + (x * x).cast("double"),
+            lambda sumsq: F.transform(
+                counts, lambda x: F.when(sumsq > 0, x / F.sqrt(sumsq)).otherwise(F.lit(0.0))
+                .cast("float")))
+
+    return F.aggregate(slots, zero, lambda acc, b: F.transform(
+        acc, lambda x, i: F.when(i == b, x + 1).otherwise(x)), normalise)
 
 
 @dataclass(frozen=True)
