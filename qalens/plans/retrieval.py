@@ -19,7 +19,7 @@ from qalens.functions.text import is_blank, strip
 from qalens.operators import extract, generate, vectors
 from qalens.operators.chunking import chunk_source
 from qalens.sources.corpus import load_corpus
-from qalens.session import checkpoint_dir
+from qalens.session import materialize
 from qalens.sources.tables import read_table
 
 SOURCE_KINDS = ("pdf", "csv", "mongo")
@@ -64,17 +64,6 @@ def retrieve(questions: DataFrame, chunks: DataFrame, k: int = TOP_K,
                        "distance", "text")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and read it back.
-
-    Used where one result feeds several branches of a job (the chunk index,
-    the hits of every question), so the plan above it runs once and a lost
-    executor does not replay it.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _inputs(spark: SparkSession, folder: str, embedder: TextEmbedder = HASHED):
     questions = source_questions(read_table(spark, folder, "questions"))
     chunks = materialize(embedded_chunks(chunk_source(load_corpus(spark, folder)), embedder))

@@ -57,3 +57,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path for durable job state (progress logs, stream checkpoints)."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the copy.
+
+    Used where one result feeds several branches or many small jobs, so the
+    plan above it runs once and a lost executor does not replay it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
