@@ -31,21 +31,26 @@ _SEP = "\u0000"
 def day_states(docs: DataFrame) -> DataFrame:
     """Per export day, the current version of every document exported so far.
 
-    Returns ``day, doc_key, collection, body, exported_at``.
+    Each version is rendered once, before it is spread over the days it is
+    current. Returns ``day, doc_key, collection, exported_at, text`` (text
+    null for a body that is not a JSON object).
     """
     dated = docs.withColumn("day", F.col("exported_at").cast("date"))
     per_day = dated.groupBy("doc_key", "day").agg(
         F.max_by(F.struct("collection", "body", "exported_at"), "exported_at").alias("_v"))
+    rendered = collection.with_fields(per_day.select("doc_key", "day", "_v.*")).select(
+        "doc_key", "day", "collection", "exported_at",
+        F.when(F.col("_fields").isNotNull(), collection.rendered_text("_fields")).alias("text"))
     nxt = Window.partitionBy("doc_key").orderBy("day")
-    spans = per_day.withColumn("_until", F.lead("day").over(nxt))
+    spans = rendered.withColumn("_until", F.lead("day").over(nxt))
     days = dated.select("day").distinct()
     last = days.agg(F.max("day")).scalar()
     alive = spans.select(
-        "doc_key", "_v", F.explode(F.sequence(
+        "doc_key", "collection", "exported_at", "text", F.explode(F.sequence(
             F.col("day"), F.coalesce(F.date_sub(F.col("_until"), 1), last))).alias("day"))
     # Export days only; one row per calendar day of the data, a bounded table.
     return alive.join(F.broadcast(days), "day").select(
-        "day", "doc_key", "_v.collection", "_v.body", "_v.exported_at")
+        "day", "doc_key", "collection", "exported_at", "text")
 
 
 def snapshot_chunks(states: DataFrame) -> DataFrame:
@@ -54,10 +59,9 @@ def snapshot_chunks(states: DataFrame) -> DataFrame:
                                                   F.col("day").cast("string")))
     numbered = with_ordinal(keyed, ["exported_at", "doc_key"], "doc_no", group_cols=["_src"],
                             bucket=[day_bucket("exported_at")])
-    rendered = collection.with_fields(numbered).where(F.col("_fields").isNotNull()).select(
+    rendered = numbered.where(F.col("text").isNotNull()).select(
         F.lit("mongo").alias("source_kind"), F.col("_src").alias("source_id"),
-        F.col("doc_no").cast("long").alias("doc_no"),
-        collection.rendered_text("_fields").alias("text"))
+        F.col("doc_no").cast("long").alias("doc_no"), "text")
     chunks = chunk_source(rendered)
     parts = F.split("source_id", _SEP)
     return chunks.select(
