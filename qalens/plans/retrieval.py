@@ -8,6 +8,7 @@ hits then feed the extractive rules, prompts and generators.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ from qalens.functions.text import is_blank, strip
 from qalens.operators import extract, generate, vectors
 from qalens.operators.chunking import chunk_source
 from qalens.sources.corpus import load_corpus
-from qalens.session import materialize
+from qalens.session import materialize, state_path
 from qalens.sources.tables import read_table
 
 SOURCE_KINDS = ("pdf", "csv", "mongo")
@@ -64,10 +65,41 @@ def retrieve(questions: DataFrame, chunks: DataFrame, k: int = TOP_K,
                        "distance", "text")
 
 
+SOURCE_TABLES = ("pdf_pages", "csv_lines", "collection_docs")
+
+
+def _identity(spark: SparkSession, folder: str, embedder: TextEmbedder) -> str:
+    """A key for the source files as they are now: paths, sizes and change times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [embedder.embedder_id]
+    for name in SOURCE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path):
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:32]
+
+
+def source_index(spark: SparkSession, folder: str, embedder: TextEmbedder = HASHED) -> DataFrame:
+    """The embedded chunks of every source, stored once per state of the source files.
+
+    The index is written under the checkpoint folder keyed by the source
+    files' paths, sizes and change times and by the embedder, so jobs over
+    unchanged sources read it instead of chunking and embedding again.
+    """
+    path = state_path(spark, "source-index", _identity(spark, folder, embedder))
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        chunks = embedded_chunks(chunk_source(load_corpus(spark, folder)), embedder)
+        chunks.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _inputs(spark: SparkSession, folder: str, embedder: TextEmbedder = HASHED):
     questions = source_questions(read_table(spark, folder, "questions"))
-    chunks = materialize(embedded_chunks(chunk_source(load_corpus(spark, folder)), embedder))
-    return questions, chunks
+    return questions, source_index(spark, folder, embedder)
 
 
 def retrieve_chunks_hashed(spark: SparkSession, folder: str) -> DataFrame:
