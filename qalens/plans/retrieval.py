@@ -238,16 +238,16 @@ def answer_source_questions(spark: SparkSession, folder: str,
 
 def embed_texts(spark: SparkSession, folder: str, embedder: TextEmbedder = HASHED) -> DataFrame:
     """Chunk and question texts as vectors of one shared embedder."""
-    questions = source_questions(read_table(spark, folder, "questions"))
-    chunks = chunk_source(load_corpus(spark, folder))
+    questions, chunks = _inputs(spark, folder, embedder)
     c = chunks.select(F.lit("chunk").alias("kind"), "source_kind", "source_id", "chunk_no",
-                      F.lit(None).cast("long").alias("question_id"), "text")
+                      F.lit(None).cast("long").alias("question_id"), "text", "embedding")
     q = questions.select(F.lit("question").alias("kind"), "source_kind", "source_id",
                          F.lit(None).cast("int").alias("chunk_no"), "question_id",
-                         F.col("question").alias("text"))
-    both = c.unionByName(q)
-    return both.withColumn("embedder_id", F.lit(embedder.embedder_id)).withColumn(
-        "embedding", embedder.column(F.col("text")))
+                         F.col("question").alias("text"),
+                         embedder.column(F.col("question")).alias("embedding"))
+    return c.unionByName(q).withColumn("embedder_id", F.lit(embedder.embedder_id)).select(
+        "kind", "source_kind", "source_id", "chunk_no", "question_id", "text", "embedder_id",
+        "embedding")
 
 
 def _valid(spark, folder):
