@@ -9,9 +9,11 @@ compact JSON in their own key order) next to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qalens.operators.ordering import day_bucket, with_ordinal
+
 
 DEFAULT_DOC_LIMIT = 5_000
 MAX_DOC_LIMIT = 50_000
@@ -116,12 +118,15 @@ def clamp_limit(n: int) -> int:
 def first_documents(docs: DataFrame, n: int = DEFAULT_DOC_LIMIT) -> DataFrame:
     """The first ``n`` export rows of each collection in (exported_at, doc_key, body) order.
 
-    ``row_number() <= n`` plans as a WindowGroupLimit, which keeps at most
-    ``n`` rows per collection in each task before the shuffle.
+    Positions come from range buckets of the export day (see
+    ``operators.ordering``), so a collection holding most of the rows is
+    numbered by many tasks; ``row_number() <= n`` over the collection would
+    send every row of a collection to one task once ``n`` is above Spark's
+    group-limit threshold.
     """
     n = clamp_limit(n)
-    w = Window.partitionBy("collection").orderBy("exported_at", "doc_key", "body")
-    ranked = docs.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("position") <= n).select(
-        "collection", "position", "doc_key", "exported_at")
-
+    numbered = with_ordinal(docs.select("collection", "doc_key", "exported_at", "body"),
+                            ["exported_at", "doc_key", "body"], "position",
+                            group_cols=["collection"], bucket=[day_bucket("exported_at")])
+    return numbered.where(F.col("position") <= n).select(
+        "collection", F.col("position").cast("int").alias("position"), "doc_key", "exported_at")
