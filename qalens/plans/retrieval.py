@@ -298,3 +298,12 @@ def approx_nearest_vectors(spark: SparkSession, folder: str, k: int = TOP_K,
     kept = ranked.join(short.select("vec_id"), "vec_id", "left_anti")
     return kept.select("vec_id", F.col("rank").cast("int"), "neighbor_id", "distance").unionByName(
         exact.select("vec_id", "rank", "neighbor_id", "distance"))
+
+
+EXTRACT_KEYWORDS_SQL = (
+    "SELECT question_id, CAST(generate_subscripts(kw, 1) - 1 AS INTEGER) AS position, "
+    "unnest(kw) AS keyword FROM (SELECT question_id, list_filter(regexp_extract_all("
+    "lower(question), '[a-z0-9]+'), lambda t: length(t) >= 3 AND NOT list_contains(["
+    + ", ".join(f"'{w}'" for w in extract.STOP_WORDS)
+    + "], t)) AS kw FROM questions WHERE question IS NOT NULL)"
+)

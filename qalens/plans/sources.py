@@ -146,4 +146,30 @@ def source_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return chunking.chunk_source(corpus.load_corpus(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+
+# Reference statements over tables registered under their own names.
+SCAN_PDF_PAGES_SQL = (
+    "SELECT file_path, page_no, text, true AS ok, CAST(NULL AS VARCHAR) AS error FROM pdf_pages "
+    "WHERE text IS NOT NULL AND text <> '' UNION ALL "
+    "SELECT file_path, page_no, CAST(NULL AS VARCHAR), false, extract_error FROM pdf_pages "
+    "WHERE text IS NULL"
+)
+
+ASSEMBLE_PDF_TEXT_SQL = (
+    "SELECT file_path, CAST(COUNT(*) AS INTEGER) AS pages, "
+    "string_agg(text || chr(10), '' ORDER BY page_no) AS text FROM pdf_pages "
+    "WHERE text IS NOT NULL AND text <> '' GROUP BY file_path"
+)
+
+MERGE_COLLECTION_EXPORT_SQL = (
+    "SELECT doc_key, arg_max(collection, exported_at) AS collection, "
+    "arg_max(body, exported_at) AS body, MAX(exported_at) AS exported_at, COUNT(*) AS versions "
+    "FROM collection_docs GROUP BY doc_key"
+)
+
+CAP_ROWS_SQL = (
+    "SELECT collection, CAST(position AS INTEGER) AS position, doc_key, exported_at FROM ("
+    "SELECT collection, doc_key, exported_at, row_number() OVER (PARTITION BY collection "
+    "ORDER BY exported_at, doc_key, body) AS position FROM collection_docs) WHERE position <= 5000"
+)

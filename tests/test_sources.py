@@ -297,3 +297,12 @@ def test_clean_line_edges(spark, text, lines):
     df = spark.createDataFrame([("pdf", "f", 0, text)], "source_kind string, source_id string, "
                                "doc_no long, text string")
     assert [r.line for r in clean_lines(df).orderBy("line_no").collect()] == lines
+
+
+@pytest.mark.parametrize("name", ["scan_pdf_pages", "assemble_pdf_text", "merge_collection_export",
+                                  "cap_rows"])
+def test_matches_sql(spark, medium_dir, name):
+    from tests.oracle import assert_same
+
+    assert_same(getattr(sources, name)(spark, medium_dir), medium_dir,
+                getattr(sources, name.upper() + "_SQL"))
