@@ -68,12 +68,13 @@ def retrieve(questions: DataFrame, chunks: DataFrame, k: int = TOP_K,
 SOURCE_TABLES = ("pdf_pages", "csv_lines", "collection_docs")
 
 
-def _identity(spark: SparkSession, folder: str, embedder: TextEmbedder) -> str:
-    """A key for the source files as they are now: paths, sizes and change times."""
+def _identity(spark: SparkSession, folder: str, embedder: TextEmbedder,
+              tables=SOURCE_TABLES) -> str:
+    """A key for the input files as they are now: paths, sizes and change times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [embedder.embedder_id]
-    for name in SOURCE_TABLES:
+    for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
         fs = path.getFileSystem(conf)
         for st in fs.listStatus(path):
@@ -108,9 +109,28 @@ def retrieve_chunks_hashed(spark: SparkSession, folder: str) -> DataFrame:
     return retrieve(questions, chunks)
 
 
+def retrieval_hits(spark: SparkSession, folder: str, k: int = TOP_K,
+                   embedder: TextEmbedder = HASHED) -> DataFrame:
+    """Hits of every source question, stored once per state of the inputs.
+
+    Keyed like ``source_index`` plus the question log, ``k`` and the
+    embedder, so the answer jobs that read the same hits share one search.
+    """
+    key = hashlib.sha256("|".join([
+        _identity(spark, folder, embedder, SOURCE_TABLES + ("questions",)), str(k)])
+        .encode("utf-8")).hexdigest()[:32]
+    path = state_path(spark, "retrieval-hits", key)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        questions, chunks = _inputs(spark, folder, embedder)
+        retrieve(questions, chunks, k, embedder).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _hits(spark, folder):
-    questions, chunks = _inputs(spark, folder)
-    return questions, materialize(retrieve(questions, chunks))
+    questions = source_questions(read_table(spark, folder, "questions"))
+    return questions, retrieval_hits(spark, folder)
 
 
 def split_records(spark: SparkSession, folder: str) -> DataFrame:
