@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +11,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "qalens", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None,
+                  checkpoint_folder: str | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC wall clock.
 
     On a cluster the master and the checkpoint folder come from the
-    submitting environment; locally a master of ``local[*]`` is used.
+    submitting environment. A local run names its own ``checkpoint_folder``,
+    which is used only where the environment sets none.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,24 +35,29 @@ def build_session(app_name: str = "qalens", master: str | None = None,
         builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if checkpoint_folder and not spark.conf.get(CHECKPOINT_KEY, None) \
+            and context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_folder)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    The setting is read from the session; only when it is unset (a local run
-    or a test) a fresh folder is created under the system temporary folder.
+    It is never guessed: a folder local to one machine would hide written
+    files from the other machines, so an unset folder is an error.
     """
+    context = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not value:
-        value = tempfile.mkdtemp(prefix="qalens-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value
+    if value:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(value)
+        return value
+    if context.getCheckpointDir() is None:
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
+    return context.getCheckpointDir()
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:

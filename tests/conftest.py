@@ -17,10 +17,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("qalens-tests", master="local[4]", shuffle_partitions=8,
-                            driver_memory="8g")
+                            driver_memory="8g",
+                            checkpoint_folder=tempfile.mkdtemp(prefix="qalens-test-ckpt-"))
     session.conf.set("spark.sql.shuffle.partitions", "8")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="qalens-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
