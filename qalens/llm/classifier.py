@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalens.llm.common import split_words, staged, text_slices
+from qalens.llm.common import map_texts, split_words, staged, text_slices
 
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 8
@@ -121,7 +121,7 @@ def _voted(docs: DataFrame, with_shares: bool) -> DataFrame:
                 columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(shares.ravel())))
             yield pa.RecordBatch.from_arrays(columns, names=["votes", "shares"][:len(columns)])
 
-    return docs.select("text").mapInArrow(each, "votes string" + ", shares array<double>" * with_shares)
+    return map_texts(docs.select("text"), each, "votes string" + ", shares array<double>" * with_shares)
 
 
 def fit_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Scorer | None:
@@ -169,4 +169,4 @@ def score(docs: DataFrame, scorer: Scorer | None, keep: list[str]) -> DataFrame:
 
     rows = docs.select(F.struct(*(docs[c] for c in keep)).alias("doc"), docs["text"])
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(each, f"doc {kind}, score double, kept boolean")
+    return map_texts(rows, each, f"doc {kind}, score double, kept boolean")

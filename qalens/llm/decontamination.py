@@ -14,7 +14,7 @@ import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalens.llm.common import open_store, split_words, staged, text_slices, work_folder
+from qalens.llm.common import map_texts, open_store, split_words, staged, text_slices, work_folder
 
 LEAST_MATCH = 4
 COVERAGE = 0.6
@@ -165,7 +165,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH
                         [part.column("doc_id").take(pa.array(text)), index.ids.take(pa.array(item)),
                          pa.array(share), pa.array(tiles, pa.int32())],
                         names=["doc_id", "item_id", "coverage", "tiles"])
-        return docs.select("doc_id", "text").mapInArrow(each, schema)
+        return map_texts(docs.select("doc_id", "text"), each, schema)
 
     if not used:
         return docs.sparkSession.createDataFrame([], schema)

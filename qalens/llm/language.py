@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalens.llm.common import text_slices
+from qalens.llm.common import map_texts, text_slices
 
 DIMENSIONS = 1024
 PER_LANGUAGE = 4000
 UNKNOWN = "und"
 BLOCK_TEXTS, BLOCK_GRAMS = 256, 8192
+SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1 << 16)
@@ -43,12 +44,13 @@ def bundles(texts: list[str | None]) -> np.ndarray:
     points = np.frombuffer("".join(joined).encode("utf-32-le", "surrogatepass"), "<u4")
     used = np.flatnonzero(np.bincount(points))
     letters = [32, *(int(p) for p in used if chr(p).isalpha())]
-    number = np.zeros(used[-1] + 1 if len(used) else 1, np.int64)
+    n = len(letters)
+    number = np.zeros(used[-1] + 1 if len(used) else 1, np.int32 if n ** 3 < 1 << 31 else np.int64)
     number[letters[1:]] = np.arange(1, len(letters))
     signs = number[points]
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in joined])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in joined])
+    del joined, points
     centre = np.flatnonzero(signs[1:-1]) + 1
-    n = len(letters)
     grams = (signs[centre - 1] * n + signs[centre]) * n + signs[centre + 1]
     kinds, column = np.unique(grams, return_inverse=True) if n ** 3 > 1 << 24 else _ranked(grams, n ** 3)
     owner = owner[centre]
@@ -98,7 +100,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dic
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             langs = np.array(part.column("lang").to_pylist(), object)
             vectors = _unit(bundles(part.column("text").to_pylist()))
             for lang in set(langs):
@@ -108,7 +110,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dic
                 [pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)],
                 names=["lang", "place", "value"])
 
-    summed = (chosen.mapInArrow(each, "lang string, place int, value double")
+    summed = (map_texts(chosen, each, "lang string, place int, value double")
               .groupBy("lang", "place").agg(F.sum("value").alias("value"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("v")))
     return {r["lang"]: [x["value"] for x in r["v"]] for r in summed.collect()}
@@ -126,7 +128,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: list[str])
     prototypes = _unit(np.array([profiles[x] for x in langs], np.float32).reshape(-1, DIMENSIONS))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             vectors = _unit(bundles(part.column("text").to_pylist()))
             cosines = vectors @ prototypes.T if langs else np.zeros((len(vectors), 1))
             best = cosines.argmax(axis=1)
@@ -139,7 +141,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: list[str])
 
     kept = docs.select(F.struct(*(docs[c] for c in keep)).alias("doc"), "text")
     kind = kept.schema["doc"].dataType.simpleString()
-    return kept.mapInArrow(each, f"doc {kind}, lang_pred string, score double")
+    return map_texts(kept, each, f"doc {kind}, lang_pred string, score double")
 
 
 def keep_known(docs: DataFrame, profiles: dict[str, list[float]]) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from qalens.llm.common import text_slices
+from qalens.llm.common import map_texts, text_slices
 from qalens.llm.decontamination import normal_words
 
 COVERAGE = 0.8
@@ -134,5 +134,5 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
                     names=["doc_id", "license", "first_word", "last_word", "coverage"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        each, f"doc_id {kind}, license string, first_word bigint, last_word bigint, coverage double")
+    return map_texts(
+        docs.select("doc_id", "text"), each, f"doc_id {kind}, license string, first_word bigint, last_word bigint, coverage double")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from qalens.llm.common import text_slices
+from qalens.llm.common import map_texts, text_slices
 from qalens.llm.tokenizing import word_encoder
 
 WINDOW = 4096
@@ -105,7 +105,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW,
             yield from _placed(pa.concat_arrays(names), raw, window, sequence)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, {PIECE}")
+    return map_texts(docs.select("doc_id", "text"), each, f"doc_id {kind}, {PIECE}")
 
 
 def _placed(names: pa.Array, raw: list[bytes], window: int, sequence: int) -> Iterator[pa.RecordBatch]:

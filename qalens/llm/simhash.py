@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalens.llm.common import staged, text_slices
+from qalens.llm.common import map_texts, staged, text_slices
 from qalens.llm.components import connected_components
 
 BITS = 64
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                 names=["doc_id", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, bits bigint")
+    return map_texts(docs.select("doc_id", "text"), each, f"doc_id {kind}, bits bigint")
 
 
 def variant_masks(max_distance: int) -> list[int]:

@@ -13,7 +13,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.llm.common import open_store, text_slices
+from qalens.llm.common import map_texts, open_store, text_slices
 from qalens.llm.tokenizing import word_encoder
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", *(F.col(c).cast("string").alias(c) for c in ("source", "lang")))
-    return rows.mapInArrow(each, f"doc_id {kind}, source string, lang string, tokenizer string, tokens bigint")
+    return map_texts(rows, each, f"doc_id {kind}, source string, lang string, tokenizer string, tokens bigint")
 
 
 def signed_changes(added: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from qalens.llm.common import split_words
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 JOINED_WORDS = 64
 WORD_END = "</w>"
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalens.llm.common import open_store, staged
+from qalens.llm.common import map_texts, open_store, staged
 
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 256 << 20
@@ -78,9 +78,9 @@ def write_archives(records: DataFrame, folder: str, date: str = DATE,
                                             batch.column("payload")[i].as_py()))
         yield from out.finished()
 
-    done = staged(rows.repartitionByRange(shards, "shard")
-                  .sortWithinPartitions("shard", "record_id", "digest", F.isnotnull("payload"), "url")
-                  .mapInArrow(write, MANIFEST), "finished")
+    done = staged(map_texts(
+        rows.repartitionByRange(shards, "shard")
+        .sortWithinPartitions("shard", "record_id", "digest", F.isnotnull("payload"), "url"), write, MANIFEST), "finished")
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = open_store(folder)[0]
