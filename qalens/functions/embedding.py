@@ -3,9 +3,9 @@
 ``hashed_embedding`` is the lexical stand-in used when no neural model is
 available: every ASCII letter-and-digit token adds one to bucket
 ``int(md5(token)[:8], 16) mod 256`` and the counts are scaled to unit L2
-norm (an all-zero vector stays zero). It is built from built-in
-expressions only, so it runs inside whole-stage code on the executors and
-gives the same vector for the same text everywhere.
+norm (an all-zero vector stays zero). It runs in Arrow batches and gives the
+same vector for the same text everywhere. ``token_counts`` is the same vector
+before scaling, for searches that need exact ties.
 
 A model-backed embedder is a ``TextEmbedder``: a name plus a function from a
 pandas Series of texts to a list of float vectors, run through an iterator
@@ -14,9 +14,13 @@ pandas UDF so each Python worker loads the model once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import md5
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,24 +30,33 @@ HASH_BUCKETS = 256
 HASHED_EMBEDDER_ID = "hashed-md5-256"
 
 
-def hashed_embedding(text: Column, buckets: int = HASH_BUCKETS) -> Column:
-    """Unit-normalised token-count vector of ``text`` (ARRAY<FLOAT>)."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("([a-z0-9]+)"), 1)
-    slots = F.transform(
-        tokens, lambda t: (F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long") % buckets)
-        .cast("int"))
-    zero = F.array_repeat(F.lit(0), buckets)
+@lru_cache(maxsize=1 << 17)
+def _slot(token: str, buckets: int) -> int:
+    return int(md5(token.encode()).hexdigest()[:8], 16) % buckets
+
+
+def _counted(text: Column, buckets: int, scaled: bool) -> Column:
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def run(texts: pd.Series) -> pd.Series:
+        vectors = []
+        for value in texts:
+            slots = [_slot(t, buckets) for t in re.findall("[a-z0-9]+", value)]
+            counts = np.bincount(np.array(slots, int), minlength=buckets).astype(float)
+            length = np.sqrt(counts @ counts) if scaled else 1.0
+            vectors.append((counts / length if length else counts).astype(np.float32))
+        return pd.Series(vectors)
+
+    return run(F.lower(F.coalesce(text, F.lit(""))))
 
-    def normalise(counts: Column) -> Column:
-        # Sum of squares once, then scale every count by it.
-        return F.aggregate(
-            counts, F.lit(0.0), lambda acc, x: acc + (x * x).cast("double"),
-            lambda sumsq: F.transform(
-                counts, lambda x: F.when(sumsq > 0, x / F.sqrt(sumsq)).otherwise(F.lit(0.0))
-                .cast("float")))
 
-    return F.aggregate(slots, zero, lambda acc, b: F.transform(
-        acc, lambda x, i: F.when(i == b, x + 1).otherwise(x)), normalise)
+def token_counts(text: Column, buckets: int = HASH_BUCKETS) -> Column:
+    """Token counts of ``text`` by bucket, as whole numbers (ARRAY<FLOAT>)."""
+    return _counted(text, buckets, scaled=False)
+
+
+def hashed_embedding(text: Column, buckets: int = HASH_BUCKETS) -> Column:
+    """Unit-normalised token-count vector of ``text`` (ARRAY<FLOAT>)."""
+    return _counted(text, buckets, scaled=True)
 
 
 @dataclass(frozen=True)
@@ -54,6 +67,10 @@ class TextEmbedder:
     encode: Callable[[pd.Series], list] | None = None
     loader: Callable[[], Callable[[pd.Series], list]] | None = None
 
+    def search_column(self, text: Column) -> Column:
+        """The vector by which texts are compared; its length does not matter."""
+        return token_counts(text) if self.encode is None and self.loader is None else self.column(text)
+
     def column(self, text: Column) -> Column:
         if self.encode is None and self.loader is None:
             return hashed_embedding(text)

@@ -43,7 +43,7 @@ def source_questions(questions: DataFrame, collection: str = DEFAULT_COLLECTION)
 
 
 def embedded_chunks(chunks: DataFrame, embedder: TextEmbedder = HASHED) -> DataFrame:
-    return chunks.withColumn("embedding", embedder.column(F.col("text")))
+    return chunks.withColumn("embedding", embedder.search_column(F.col("text")))
 
 
 def retrieve(questions: DataFrame, chunks: DataFrame, k: int = TOP_K,
@@ -57,7 +57,7 @@ def retrieve(questions: DataFrame, chunks: DataFrame, k: int = TOP_K,
     """
     if "embedding" not in chunks.columns:
         chunks = embedded_chunks(chunks, embedder)
-    q = questions.withColumn("qvec", embedder.column(F.col("question")))
+    q = questions.withColumn("qvec", embedder.search_column(F.col("question")))
     hits = vectors.nearest(q, chunks, k, group_cols=["source_kind", "source_id"],
                            query_id="question_id", item_id="chunk_no", query_vec="qvec",
                            item_vec="embedding", item_cols=["text"], sparse_queries=True)
@@ -65,6 +65,8 @@ def retrieve(questions: DataFrame, chunks: DataFrame, k: int = TOP_K,
                        "distance", "text")
 
 
+#: Changes whenever chunks or vectors are made differently, so that no older index is read.
+INDEX_FORMAT = "chunks-2"
 SOURCE_TABLES = ("pdf_pages", "csv_lines", "collection_docs")
 
 
@@ -73,7 +75,7 @@ def _identity(spark: SparkSession, folder: str, embedder: TextEmbedder,
     """A key for the input files as they are now: paths, sizes and change times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [embedder.embedder_id]
+    parts = [INDEX_FORMAT, embedder.embedder_id]
     for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
         fs = path.getFileSystem(conf)
@@ -105,8 +107,7 @@ def _inputs(spark: SparkSession, folder: str, embedder: TextEmbedder = HASHED):
 
 def retrieve_chunks_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Three nearest chunks of its named source for every source question."""
-    questions, chunks = _inputs(spark, folder)
-    return retrieve(questions, chunks)
+    return retrieval_hits(spark, folder)
 
 
 def retrieval_hits(spark: SparkSession, folder: str, k: int = TOP_K,
