@@ -1,14 +1,15 @@
 """Document-collection exports: one JSON document per row.
 
-A document's top-level fields are read in stored order with
-``from_json(body, 'map<string,string>')`` (raw text, nested values as
-compact JSON in their own key order) next to
-``from_json(body, 'map<string,variant>')`` (the JSON type of each value).
-``parse_json`` alone would sort object keys, which changes the rendered text.
+Bodies are parsed strictly, in Arrow batches: top-level fields keep their
+stored order, and numbers the text they were written with (``1.50``), which
+Spark's own JSON functions rewrite.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +18,52 @@ from qalens.operators.ordering import day_bucket, with_ordinal
 
 DEFAULT_DOC_LIMIT = 5_000
 MAX_DOC_LIMIT = 50_000
+FIELDS = "array<struct<field_no:int,key:string,raw:string,kind:string,json:string>>"
+
+
+class _Number(str):
+    """A JSON number as it is written."""
+
+
+def _refuse(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _compact(value) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _kind(value) -> str:
+    for kind, name in ((_Number, "NUMBER"), (str, "STRING"), (bool, "BOOLEAN"), (dict, "OBJECT"), (list, "ARRAY")):
+        if isinstance(value, kind):
+            return name
+    return "VOID"
+
+
+def parse_fields(body: str | None) -> list[dict] | None:
+    """Number, key, text, type and JSON text of each top-level field; None unless ``body`` is one object."""
+    try:
+        found = json.loads(body or "", parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
+        if not isinstance(found, dict):
+            return None
+        return [{"field_no": i, "key": k, "raw": v if isinstance(v, str) else _compact(v), "kind": _kind(v),
+                 "json": _compact(v)} for i, (k, v) in enumerate(found.items(), 1)]
+    except (ValueError, RecursionError):
+        return None
 
 
 def _fields(body: Column) -> Column:
-    """Array of ``struct(field_no, key, raw, kind)`` for a JSON object body, else null."""
-    text_map = F.from_json(body, "map<string,string>")
-    type_map = F.from_json(body, "map<string,variant>")
-    kinds = F.map_values(type_map)
-    return F.transform(
-        F.map_entries(text_map),
-        lambda e, i: F.struct(
-            (i + 1).cast("int").alias("field_no"),
-            e["key"].alias("key"),
-            e["value"].alias("raw"),
-            F.schema_of_variant(F.element_at(kinds, i + 1)).alias("kind"),
-            F.to_json(F.element_at(kinds, i + 1)).alias("json"),
-        ))
+    @F.pandas_udf(FIELDS)
+    def parse(bodies: pd.Series) -> pd.Series:
+        return pd.Series([parse_fields(b) for b in bodies], dtype=object)
+
+    return parse(body)
 
 
 def with_fields(docs: DataFrame, body_col: str = "body") -> DataFrame:

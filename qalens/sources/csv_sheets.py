@@ -2,8 +2,9 @@
 
 A sheet arrives as ``(file_path, line_no, line)`` rows. A quoted value may
 contain a newline, so one record can span several physical lines. Records
-are found from the running count of quote characters: a line starts a new
-record exactly when the quotes before it in its file are balanced. The
+are found from the running count of quotes that can open or close a field: a
+line starts a new record exactly when those before it in its file are
+balanced, so a quote inside an unquoted field (``5" pipe``) is text. The
 running counts use range buckets (``operators.ordering``), so a very large
 sheet is spread over many tasks instead of one.
 """
@@ -20,8 +21,12 @@ LINES_PER_RANGE = 1 << 16
 # Unquoted field texts read as missing values.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
-# One field: a quoted run with doubled inner quotes, or anything up to a comma.
-FIELD_PATTERN = r'(?s)(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run with doubled inner quotes, or anything
+# up to the next comma. Possessive loops keep the stack flat for long fields.
+FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+
+# A quote that can open or close a field: it stands next to a comma or a line end.
+OUTER_QUOTE = r'(?<![^,])"|"(?![^,])'
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     Returns ``(file_path, record_index, text)`` where record 0 is the header
     and the text keeps any newline inside a quoted value.
     """
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    quotes = F.regexp_count(F.regexp_replace("line", '""', ""), F.lit(OUTER_QUOTE))
     staged = lines.select("file_path", "line_no", "line", quotes.alias("_quotes"))
     ranges = [width_bucket("line_no", LINES_PER_RANGE)]
     with_q = running_totals(staged, ["line_no"], {"_quotes_upto": F.col("_quotes")},
@@ -48,7 +53,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 def split_fields(text) -> F.Column:
     """Raw field texts of one record, quotes still on."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def _is_quoted(raw) -> F.Column:

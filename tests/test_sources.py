@@ -12,7 +12,9 @@ import os
 import pandas as pd
 import pytest
 
+from qalens.functions.dates import coerce_timestamp
 from qalens.plans import sources
+from qalens.sources import collection, csv_sheets
 
 MISSING = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"}
 
@@ -306,3 +308,30 @@ def test_matches_sql(spark, medium_dir, name):
 
     assert_same(getattr(sources, name)(spark, medium_dir), medium_dir,
                 getattr(sources, name.upper() + "_SQL"))
+
+
+def test_odd_csv_fields(spark):
+    """Made-up sheet: empty first field, inch mark, very long and doubled quotes, a newline inside quotes."""
+    long = "x," * 50_000
+    lines = ["a,b,c", ",1,2", f'"{long}",3,4', '5" pipe,"say ""hi""",6', '"two', 'lines",7,', '"",8,9']
+    rows = spark.createDataFrame([("s", i, x) for i, x in enumerate(lines, 1)],
+                                 "file_path string, line_no bigint, line string")
+    records, errors = csv_sheets.parse_sheets(rows)
+    found = [r["values"] for r in records.orderBy("record_no").collect()]
+    assert found == [[None, "1", "2"], [long, "3", "4"], ['5" pipe', 'say "hi"', "6"], ["two\nlines", "7", None],
+                     ["", "8", "9"]]
+    assert errors.count() == 0
+
+
+def test_json_is_read_strictly():
+    fields = collection.parse_fields('{"b": 1.50, "a": {"y": [1e3, null], "x": "é"}, "t": true, "n": null}')
+    assert [(f["field_no"], f["key"], f["raw"], f["kind"]) for f in fields] == [
+        (1, "b", "1.50", "NUMBER"), (2, "a", '{"y":[1e3,null],"x":"é"}', "OBJECT"), (3, "t", "true", "BOOLEAN"),
+        (4, "n", "null", "VOID")]
+    for body in ("{'a':1}", '{"a":1} xyz', '{"a":NaN}', '{"a":', "[1]", "", None):
+        assert collection.parse_fields(body) is None
+
+
+def test_seconds_end_at_59(spark):
+    rows = spark.createDataFrame([("2024-01-02 10:10:60",), ("2024-01-02 10:10:59",)], "date string")
+    assert [r[0] is None for r in rows.select(coerce_timestamp("date")).collect()] == [True, False]
