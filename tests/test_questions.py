@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from qalens.plans import profiling, questions
 from tests.oracle import assert_same
@@ -15,22 +15,22 @@ def _questions(folder):
     return pd.read_parquet(os.path.join(folder, "questions.parquet"))
 
 
-def py_n(q, default=5):
-    if q is None:
-        return default
-    q = q.lower()
-    for pat, grp in ((r"(?<!\w)top\s+([0-9]+)(?!\w)", 1), (r"(?<!\w)(first|last)\s+([0-9]+)(?!\w)", 2),
-                     (r"(?<!\w)([0-9]+)\s+(products?|items?|rows?|records?)(?!\w)", 1)):
-        m = re.search(pat, q)
-        if m:
-            return max(1, int(m.group(grp)))
-    return default
+def test_requested_n(spark):
+    expected = {"top 3 products": 3, "Top  12": 12, "first 4 rows": 4, "the last 2": 2, "show 7 items": 7,
+                "1 record": 1, "top 0": 1, "stop 9": 5, "top3": 5, "top ten": 5, "": 5, None: 5,
+                "9 products, top 2": 2}
+    asked = spark.createDataFrame([(q,) for q in expected], "question string")
+    found = asked.select("question", questions.requested_n_expr(F.lower("question")).alias("n")).collect()
+    assert {r.question: r.n for r in found} == expected
 
 
-def test_requested_n(spark, medium_dir):
-    got = {r.question_id: r.n for r in questions.requested_n(spark, medium_dir).collect()}
-    exp = {r.question_id: py_n(r.question) for r in _questions(medium_dir).itertuples()}
-    assert got == exp
+def test_metric_is_a_whole_word_of_the_question(spark):
+    table = spark.createDataFrame([(1, "2024-01-01", "Alpine Trowel", 2.0, 4.0)],
+                                  "row_no bigint, date string, product string, unit_price double, sales double")
+    asked = spark.createDataFrame([(1, "average price of Alpine Trowel"), (2, "total"), (3, "best sale?")],
+                                  "question_id long, question string")
+    found = questions.match_question_columns(asked, table, {"metric": "sales", "entity": "product"}).collect()
+    assert {r.question_id: r.metric_column for r in found} == {1: "unit_price", 2: "sales", 3: "sales"}
 
 
 def test_route_questions(spark, medium_dir):
