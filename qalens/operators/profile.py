@@ -136,7 +136,17 @@ def roles_from_profile(rows: list, distinct_key: str = "n_distinct") -> dict[str
 
 
 def column_roles(df: DataFrame) -> dict[str, str | None]:
-    """Roles of ``df``'s columns, from its approximate profile."""
+    """Roles of ``df``'s columns, from their names and types where these settle them.
+
+    Only a category or entity that no name hints at needs distinct counts, and
+    with them a pass over the table.
+    """
+    named = roles_from_profile([
+        {"column_name": f.name, "position": i, "is_numeric": isinstance(f.dataType, NUMERIC_TYPES),
+         "is_temporal": isinstance(f.dataType, TEMPORAL_TYPES), "n_distinct": None}
+        for i, f in enumerate(df.schema.fields)])
+    if named["category"] and named["entity"]:
+        return named
     temporal = {f.name for f in df.schema.fields if isinstance(f.dataType, TEMPORAL_TYPES)}
     rows = [dict(r.asDict(), is_temporal=r["column_name"] in temporal)
             for r in approx_profile(df).collect()]

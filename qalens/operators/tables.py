@@ -71,12 +71,24 @@ def top_rows(df: DataFrame, metric: str, label_cols: list[str], n: int = 5,
     return ranked.select("rank", *label_cols, metric)
 
 
+def number_points(points: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Number points ``(x, y)`` from 1 in x then y order, within ``group_cols`` if given.
+
+    Ranges are days. Dates typed without a time all fall on midnight, the
+    first moment of their day, so those are cut further by the size of y: a
+    day that holds most of the rows still spans many tasks.
+    """
+    size = F.floor(F.least(F.signum("y") * F.log2(1 + F.abs("y")) * 16, F.lit(float(1 << 19))))
+    at_midnight = F.col("x") == F.col("x").cast("date").cast("timestamp_ntz")
+    return with_ordinal(points, ["x", "y"], "point_no", group_cols=group_cols or [],
+                        bucket=[day_bucket("x"), F.when(at_midnight, size).otherwise(1 << 20)])
+
+
 def time_series(df: DataFrame, x: str, y: str) -> DataFrame:
     """Points (x, y) without nulls, numbered 1.. in x then y order; no bucketing."""
     pts = df.select(F.col(x).alias("x"), nan_to_null(y).alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
-    return with_ordinal(pts, ["x", "y"], "point_no", bucket=[day_bucket("x")]).select(
-        "point_no", "x", "y")
+    return number_points(pts).select("point_no", "x", "y")
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

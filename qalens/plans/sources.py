@@ -3,10 +3,13 @@ and bring them to one corpus, its clean lines and its chunks."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.operators import chunking
+from qalens.session import state_path
 from qalens.sources import collection, corpus, csv_sheets, pdf
 from qalens.sources.tables import read_table
 
@@ -90,6 +93,18 @@ def merge_collection_export(spark: SparkSession, folder: str) -> DataFrame:
     return collection.current_documents(_docs(spark, folder))
 
 
+def load_collection_files(spark: SparkSession, locations: list[tuple[str, str, str]],
+                          rejects: str | None = None) -> DataFrame:
+    """Every document of the collections stored at ``locations`` (name, location, format) as text.
+
+    What is not a JSON object is written to ``rejects``, by default a new
+    folder among the job states.
+    """
+    documents, rejected = collection.load_locations(spark, locations)
+    rejected.write.parquet(rejects or state_path(spark, "rejected-documents", uuid.uuid4().hex))
+    return documents
+
+
 def cap_rows(spark: SparkSession, folder: str, n: int = collection.DEFAULT_DOC_LIMIT) -> DataFrame:
     """The first ``n`` export rows of each collection in export order."""
     return collection.first_documents(_docs(spark, folder), n)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.operators.ordering import day_bucket, with_ordinal
@@ -161,3 +161,35 @@ def first_documents(docs: DataFrame, n: int = DEFAULT_DOC_LIMIT) -> DataFrame:
                             group_cols=["collection"], bucket=[day_bucket("exported_at")])
     return numbered.where(F.col("position") <= n).select(
         "collection", F.col("position").cast("int").alias("position"), "doc_key", "exported_at")
+
+
+def read_documents(spark: SparkSession, location: str, file_format: str) -> DataFrame:
+    """``body`` of every document stored at ``location``: JSON lines, or Parquet with that column."""
+    if file_format == "jsonl":
+        return spark.read.text(location).withColumnRenamed("value", "body")
+    if file_format == "parquet":
+        return spark.read.parquet(location).select("body")
+    raise ValueError(f"unknown format of a collection: {file_format}")
+
+
+def load_locations(spark: SparkSession, locations: list[tuple[str, str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Documents of several collections, each given as name, location and format.
+
+    Returns ``(documents, rejected)``: ``collection, doc_id, text`` of every
+    JSON object, and ``collection, body`` of all else. A location without any
+    document is an error.
+    """
+    parsed = None
+    for name, location, file_format in locations:
+        found = with_fields(read_documents(spark, location, file_format))
+        if found.where("_fields IS NOT NULL").isEmpty():
+            raise ValueError(f"no documents of collection {name} in {location}")
+        named = found.select(F.lit(name).alias("collection"), "body", "_fields")
+        parsed = named if parsed is None else parsed.union(named)
+    if parsed is None:
+        raise ValueError("no collection to load")
+    key = F.try_element_at(F.filter("_fields", lambda f: f["key"] == "_id"), F.lit(1))
+    documents = parsed.where("_fields IS NOT NULL").withColumn("_id", key).select(
+        "collection", F.when(F.col("_id").isNotNull(), _value_text(F.col("_id"))).alias("doc_id"),
+        rendered_text("_fields").alias("text"))
+    return documents, parsed.where("_fields IS NULL").select("collection", "body")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qalens.functions.text import WHITESPACE_CLASS
+
 PAGE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("page_no", T.IntegerType()),
@@ -80,3 +82,31 @@ def file_texts(pages: DataFrame) -> DataFrame:
         "file_path", F.size("_pages").cast("int").alias("pages"),
         F.concat_ws("", F.transform("_pages", lambda p: F.concat(p["text"], F.lit("\n"))))
         .alias("text"))
+
+
+def listing_items(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The item lines of stock listings, and lines that begin with a number but are no item.
+
+    An item is a number, a product name of one or more words, a category of
+    one word, a price and a stock. Items have ``file_path, page_no, line_no,
+    item_no, product, category, price, stock``; the other lines keep their text.
+    """
+    lines = pages.select("file_path", "page_no", F.posexplode(F.split("text", "\n")).alias("_at", "line")).select(
+        "file_path", "page_no", (F.col("_at") + 1).alias("line_no"), "line",
+        F.array_remove(F.split("line", f"{WHITESPACE_CLASS}+"), "").alias("f"))
+
+    def field(place):
+        return F.try_element_at("f", F.lit(place))
+
+    def integer(place):
+        return F.when(field(place).rlike(r"^-?[0-9]+\z"), field(place).try_cast("bigint"))
+
+    read = lines.where(integer(1).isNotNull()).withColumns({
+        "item_no": integer(1), "stock": integer(-1),
+        "price": F.when(field(-2).rlike(r"^[0-9]+(?:\.[0-9]+)?\z"), field(-2).cast("double"))})
+    is_item = (F.size("f") >= 5) & F.col("stock").isNotNull() & F.col("price").isNotNull()
+    items = read.where(is_item).select(
+        "file_path", "page_no", "line_no", "item_no",
+        F.array_join(F.slice("f", F.lit(2), F.size("f") - 4), " ").alias("product"),
+        field(-3).alias("category"), "price", "stock")
+    return items, read.where(~is_item).select("file_path", "page_no", "line_no", "line")
