@@ -7,10 +7,8 @@ rows), sorts that whole input in one task. Here the order key is cut into
 ranges instead:
 
 1. every row gets a range: an expression of the order key that never
-   decreases along it (the day of a timestamp, ``line_no div 65536``), or,
-   when no such expression exists, its place among at most ``buckets - 1``
-   bounds taken from a seeded sample of the key (a list of that fixed size
-   reaches the driver, nothing else); a hot key spans many ranges;
+   decreases along it (the day of a timestamp, ``line_no div 65536``); a hot
+   key spans many ranges;
 2. the per-(range, group) totals form a small table whose prefix sums are
    the offsets of each range;
 3. a window inside each (range, group) adds the local running total.
@@ -26,75 +24,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 20
 _BUCKET = "_range_bucket"
 
 
-def _default_buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def _sort_key(value):
-    # Nulls sort first, as in Spark's ascending order.
-    return (0, 0) if value is None else (1, value)
-
-
-def _range_bounds(df: DataFrame, keys: Sequence[str], buckets: int, seed: int) -> list[tuple]:
-    if buckets <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
-    rows = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=seed).collect()
-    if not rows:
-        return []
-    rows = sorted((tuple(r) for r in rows), key=lambda t: tuple(_sort_key(v) for v in t))
-    step = len(rows) / buckets
-    bounds: list[tuple] = []
-    for i in range(1, buckets):
-        candidate = rows[min(len(rows) - 1, int(i * step))]
-        if not bounds or candidate != bounds[-1]:
-            bounds.append(candidate)
-    return bounds
-
-
-def _bucket_expr(df: DataFrame, keys: Sequence[str], bounds: list[tuple]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    literal_bounds = F.array(*[
-        F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)]) for b in bounds
-    ])
-    row_key = F.struct(*[F.col(k).alias(k) for k in keys])
-    return F.size(F.filter(literal_bounds, lambda b: b <= row_key))
-
-
 def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, Column],
-                   group_cols: Sequence[str] = (), bucket: Sequence[Column] | None = None,
-                   buckets: int | None = None, seed: int = 17) -> DataFrame:
+                   bucket: Sequence[Column], group_cols: Sequence[str] = ()) -> DataFrame:
     """Add an inclusive running sum for each ``name -> numeric Column`` in ``totals``.
 
     Sums run over ``order_cols`` (ascending) within ``group_cols``; group keys
     must be non-null. ``bucket`` gives range expressions that never decrease
     along the order (such as ``line_no div 65536`` or the day of a
-    timestamp); without it, ranges come from a seeded sample of the key.
-    Rows tied on the whole order key are summed in an arbitrary but
-    consistent order.
+    timestamp). Rows tied on the whole order key are summed in an arbitrary
+    but consistent order.
     """
     group_cols = list(group_cols)
-    keys = group_cols + list(order_cols)
     value_names = {name: f"_v_{i}" for i, name in enumerate(totals)}
-    if bucket is None:
-        n = buckets or _default_buckets(df)
-        bounds = _range_bounds(df, keys, n, seed)
-        bucket_exprs = [_bucket_expr(df, keys, bounds).alias(_BUCKET)]
-        bounded = True
-    else:
-        bucket_exprs = [c.alias(f"{_BUCKET}{i}") for i, c in enumerate(bucket)]
-        bounded = False
-    bucket_names = [f"{_BUCKET}{i}" if not bounded else _BUCKET for i in range(len(bucket_exprs))]
-    staged = df.select("*", *bucket_exprs)
+    bucket_names = [f"{_BUCKET}{i}" for i in range(len(bucket))]
+    staged = df.select("*", *(c.alias(name) for c, name in zip(bucket, bucket_names)))
     for name, col in totals.items():
         staged = staged.withColumn(value_names[name], col.cast("long"))
 
@@ -107,9 +53,6 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, C
         *part_keys,
         *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_off")
           for v in value_names.values()])
-    if not group_cols and bounded:
-        # At most `buckets` rows: a proven bound for a broadcast.
-        offsets = F.broadcast(offsets)
     joined = staged.join(offsets, part_keys, "inner")
     inside = Window.partitionBy(*part_keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -120,12 +63,10 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, C
     return out.drop(*drop)
 
 
-def with_ordinal(df: DataFrame, order_cols: Sequence[str], name: str,
-                 group_cols: Sequence[str] = (), bucket: Sequence[Column] | None = None,
-                 buckets: int | None = None) -> DataFrame:
+def with_ordinal(df: DataFrame, order_cols: Sequence[str], name: str, bucket: Sequence[Column],
+                 group_cols: Sequence[str] = ()) -> DataFrame:
     """Number rows 1, 2, ... in ``order_cols`` order, within ``group_cols`` if given."""
-    return running_totals(df, order_cols, {name: F.lit(1)}, group_cols=group_cols,
-                          bucket=bucket, buckets=buckets)
+    return running_totals(df, order_cols, {name: F.lit(1)}, bucket, group_cols)
 
 
 def day_bucket(ts: str) -> Column:
