@@ -13,7 +13,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 #: For each measure: the expression, how far beyond the quartiles a text may
-#: lie at least, and whether small values count too.
+#: lie at least, and whether it is a trait of the language. Such a measure has a
+#: lowest value too, and one language says nothing about it in another.
 MEASURES = {
     "word_length": ("try_divide(word_chars, n_words)", 1.0, True),
     "symbol_share": ("try_divide(n_symbols, n_words)", 0.1, False),
@@ -22,7 +23,7 @@ MEASURES = {
 }
 SPREAD = 6.0
 GROWTH = 1.02
-MIN_ROWS = 200
+BORROWED = 20
 
 
 def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -95,47 +96,57 @@ def quantile_sketch(measured: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n")))
 
 
-def limits(sketch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per group of ``keys`` and, for each measure, its lowest and highest value.
+def quartiles(sketch: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per group of ``keys`` and measure, and the buckets of its quartiles.
 
-    Sketches of finer groups are merged first. A value is out of bounds
-    beyond the quartiles by ``SPREAD`` times their distance, or by the
-    measure's own margin where the quartiles lie close together.
+    Sketches of finer groups are merged first.
     """
     merged = sketch.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*keys, "measure")
-    ranked = merged.withColumns({
-        "upto": F.sum("n").over(group.orderBy("bucket")), "rows": F.sum("n").over(group),
-        "value": F.when(F.col("bucket") < -(1 << 39), F.lit(0.0))
-        .otherwise(F.pow(F.lit(GROWTH), F.col("bucket") - 0.5))})
-    at = {q: F.min(F.when(F.col("upto") >= q * F.col("rows"), F.col("value"))) for q in (0.25, 0.75)}
-    quartiles = ranked.groupBy(*keys, "measure").agg(
+    ranked = merged.withColumns({"upto": F.sum("n").over(group.orderBy("bucket")), "rows": F.sum("n").over(group)})
+    at = {q: F.min(F.when(F.col("upto") >= q * F.col("rows"), F.col("bucket"))) for q in (0.25, 0.75)}
+    return ranked.groupBy(*keys, "measure").agg(
         F.max("rows").alias("rows"), at[0.25].alias("q1"), at[0.75].alias("q3"))
-    found = [F.max("rows").alias("rows")]
-    for name, (_, margin, both) in MEASURES.items():
-        room = F.greatest(F.lit(margin), SPREAD * (F.col("q3") - F.col("q1")))
-        here = F.col("measure") == name
-        found.append(F.max(F.when(here, F.col("q3") + room)).alias(f"max_{name}"))
-        if both:
-            found.append(F.max(F.when(here, F.col("q1") - room)).alias(f"min_{name}"))
-    return quartiles.groupBy(*keys).agg(*found)
 
 
-def adaptive_limits(sketch: DataFrame) -> DataFrame:
-    """The limits of every language and source that has rows.
+def with_borrowed(sketch: DataFrame, keys: list[str], wider: DataFrame) -> DataFrame:
+    """The sketch of each group of ``keys`` and ``BORROWED`` rows at the quartiles of a wider group.
+
+    They decide where a group has a few rows, which cannot show what is usual
+    in it, and fade as it grows.
+    """
+    groups = sketch.select(*keys, "measure").distinct()
+    shared = [c for c in wider.columns if c in groups.columns]
+    lent = groups.join(wider, shared).select(
+        *keys, "measure", F.explode(F.array("q1", "q3")).alias("bucket"),
+        F.lit(BORROWED // 2).cast("bigint").alias("n"))
+    return sketch.select(*keys, "measure", "bucket", "n").unionByName(lent)
 
-    A pair with fewer than ``MIN_ROWS`` rows takes the limits of its language,
-    and a small language those of all text.
+
+def adaptive_limits(sketch: DataFrame) -> DataFrame:
+    """For every language and source that has rows, each measure's lowest and highest value.
+
+    A value is out of bounds beyond the quartiles by ``SPREAD`` times their
+    distance, or by the measure's own margin where the quartiles lie close
+    together; both grow as rows get fewer and quartiles less certain. A
+    language has quartiles of its own at every size, and a source those of its
+    rows and of some that it borrows from its language. Measures that are no
+    trait of the language borrow from all text in the same way.
     """
-    pairs, langs = limits(sketch, ["lang_key", "source_key"]), limits(sketch, ["lang_key"])
-    names = [c for c in langs.columns if c not in ("lang_key", "rows")]
-    overall = limits(sketch, []).first()  # one row, whatever the number of groups
-    wide = langs.select("lang_key", *(
-        F.when(F.col("rows") >= MIN_ROWS, F.col(c)).otherwise(F.lit(overall[c])).alias(f"lang_{c}")
-        for c in names))
-    return pairs.join(wide, "lang_key").select("lang_key", "source_key", *(
-        F.when(F.col("rows") >= MIN_ROWS, F.col(c)).otherwise(F.col(f"lang_{c}")).alias(c)
-        for c in names))
+    traits = [name for name, (_, _, trait) in MEASURES.items() if trait]
+    own = F.col("measure").isin(traits)
+    everywhere = F.broadcast(quartiles(sketch.where(~own), []).drop("rows"))  # one row per measure
+    langs = quartiles(with_borrowed(sketch, ["lang_key"], everywhere), ["lang_key"]).drop("rows")
+    keys = ["lang_key", "source_key"]
+    found = quartiles(with_borrowed(sketch, keys, langs), keys)
+    low, high = (F.when(F.col(q) < -(1 << 39), F.lit(0.0)).otherwise(F.pow(F.lit(GROWTH), F.col(q) - 0.5))
+                 for q in ("q1", "q3"))
+    margin = F.create_map(*(F.lit(x) for name, (_, least, _) in MEASURES.items() for x in (name, least)))
+    room = F.greatest(margin[F.col("measure")], SPREAD * (high - low)) * (1 + 1 / F.sqrt("rows"))
+    bounds = found.select(*keys, "measure", (low - room).alias("low"), (high + room).alias("high"))
+    return bounds.groupBy(*keys).agg(
+        *(F.max(F.when(F.col("measure") == name, F.col("high"))).alias(f"max_{name}") for name in MEASURES),
+        *(F.max(F.when(F.col("measure") == name, F.col("low"))).alias(f"min_{name}") for name in traits))
 
 
 def judge(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -154,9 +165,9 @@ def judge(docs: DataFrame, keep: list[str]) -> DataFrame:
     sketch = staged(quantile_sketch(measured), "sketch")
     bounds = staged(adaptive_limits(sketch), "limits")
     inside = reduce(Column.__and__, (
-        F.expr(value) <= F.col(f"max_{name}") if not both else
+        F.expr(value) <= F.col(f"max_{name}") if not trait else
         F.expr(value).between(F.col(f"min_{name}"), F.col(f"max_{name}"))
-        for name, (value, _, both) in MEASURES.items()))
+        for name, (value, _, trait) in MEASURES.items()))
     kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
     return measured.join(bounds, ["lang_key", "source_key"], "left") \
         .withColumn("kept", kept).drop("lang_key", "source_key", *bounds.columns[2:])

@@ -44,3 +44,18 @@ def test_limits_follow_language_and_source(spark):
     kept = {r.doc_id for r in good.collect()}
     assert 1001 not in kept and len(kept) >= 480
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_small_groups_have_limits_of_their_own(spark):
+    """Invented words: a few long-worded texts beside many short-worded ones, and junk in a small source."""
+    def text(word: str, seed: int) -> str:
+        return " ".join(f"{word}{(seed % 96 + 1) * i % 97:02d}" for i in range(60))
+
+    rows = [(i, text("abc", i), "large", "s") for i in range(1, 1001)]
+    rows += [(2000 + i, text("abcdefghijklmnop"[:10 + i % 3], i + 1), "small", "s") for i in range(20)]
+    rows += [(3000, text("abcdefghijkl", 5), "single", "s")]
+    rows += [(4000 + i, text("abcdefghijkl", i + 1), "large", "long words") for i in range(20)]
+    rows += [(5000, text("abcdefghijklmnopqrstuvw", 3), "large", "tiny"), (5001, text("#$#", 3), "rare", "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.keep_good(docs).collect()}
+    assert {r[0] for r in rows} - kept == {5000, 5001}
