@@ -18,6 +18,14 @@ UNKNOWN = "und"
 BLOCK_TEXTS, BLOCK_GRAMS = 256, 8192
 SLICE_BYTES = 1 << 20
 
+#: Labelled texts per language that show how scores follow length, and the
+#: lengths in characters at which they are scored.
+SCORED_TEXTS = 500
+LENGTHS = [1 << k for k in range(3, 13)]
+#: A text may score this share of what all but a twentieth of the labelled
+#: texts of its length reach, as its subject can be new to the profiles.
+NEAR = 0.4
+
 
 @lru_cache(maxsize=1 << 16)
 def letter_vector(letter: int, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -33,8 +41,8 @@ def gram_vectors(grams: np.ndarray, letters: list[int]) -> np.ndarray:
             * np.roll(table, 1, axis=1)[grams // n % n] * table[grams % n])
 
 
-def bundles(texts: list[str | None]) -> np.ndarray:
-    """One vector per text: the sum of the vectors of all its trigrams.
+def bundles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """One vector per text, the sum of the vectors of all its trigrams, and its number of letters.
 
     Letters are lower-cased and all else counts as one gap. Trigrams centre
     on a letter, so none spans two words. A text without letters is zero.
@@ -66,7 +74,7 @@ def bundles(texts: list[str | None]) -> np.ndarray:
                 at, here = at[inside], here[inside]
             counts = np.bincount(here * len(vectors) + at, minlength=rows * len(vectors))
             out[first:first + rows] += counts.reshape(rows, -1).astype(np.float32) @ vectors
-    return out
+    return out, np.bincount(owner, minlength=len(texts))
 
 
 def _ranked(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +91,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
+def _chosen(labelled: DataFrame, per_language: int) -> DataFrame | None:
+    """About ``per_language`` texts of each language by a hash of their id, or None if none has a language."""
+    labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items()
+                            for x in (lang, min(1.0, per_language / n))))
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+
+
 def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dict[str, list[float]]:
     """A prototype per language: the bundle of its texts, each with equal weight.
 
@@ -90,19 +109,15 @@ def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dic
     out. About ``per_language`` texts of each language are used, chosen by a
     hash of their id. The result has one vector per language.
     """
-    labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
+    chosen = _chosen(labelled, per_language)
+    if chosen is None:
         return {}
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items()
-                            for x in (lang, min(1.0, per_language / n))))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for part in text_slices(batches, limit=SLICE_BYTES):
             langs = np.array(part.column("lang").to_pylist(), object)
-            vectors = _unit(bundles(part.column("text").to_pylist()))
+            vectors = _unit(bundles(part.column("text").to_pylist())[0])
             for lang in set(langs):
                 sums[lang] = sums.get(lang, 0) + vectors[langs == lang].sum(axis=0, dtype=np.float64)
         for lang, total in sums.items():
@@ -116,35 +131,81 @@ def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dic
     return {r["lang"]: [x["value"] for x in r["v"]] for r in summed.collect()}
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` as ``doc``, with ``lang_pred`` and ``score``.
+def _prototypes(profiles: dict[str, list[float]]) -> np.ndarray:
+    return _unit(np.array([profiles[x] for x in sorted(profiles)], np.float32).reshape(-1, DIMENSIONS))
 
-    The prediction is the profile with the highest cosine, the first by name
-    on a tie; the score is that cosine, or 0 where it is negative. A text that
-    is null or has no letter is ``und`` with score 0, as is every text when
-    there are no profiles. Only ``text`` is looked at.
+
+def learn_limits(labelled: DataFrame, profiles: dict[str, list[float]]) -> list[tuple[float, float]]:
+    """The lowest score of a text in a known language, by the binary logarithm of its letters.
+
+    Short texts score low in their own language too, so labelled texts are
+    scored at several lengths. The result is sorted and has a few entries; it
+    is empty without profiles or labelled texts.
     """
+    chosen = _chosen(labelled, SCORED_TEXTS) if profiles else None
+    if chosen is None:
+        return []
+    prototypes = _prototypes(profiles)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, limit=SLICE_BYTES):
+            texts = [t for t in part.column("text").to_pylist() if t]
+            for length in LENGTHS:
+                vectors, letters = bundles([t[:length] for t in texts])
+                scores = (_unit(vectors) @ prototypes.T).max(axis=1)[letters > 0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.rint(np.log2(letters[letters > 0]))), pa.array(scores.astype(np.float64))],
+                    names=["size", "score"])
+
+    found = map_texts(chosen.select(F.substring("text", 1, LENGTHS[-1]).alias("text")), each,
+                      "size double, score double")
+    lowest = found.groupBy("size").agg(F.percentile("score", F.lit(0.05)).alias("score")).collect()
+    return sorted((r["size"], NEAR * r["score"]) for r in lowest)
+
+
+def _identified(docs: DataFrame, profiles: dict[str, list[float]], keep: list[str],
+                limits: list[tuple[float, float]]) -> DataFrame:
+    """The result of ``identify`` and ``near``: whether the score reaches the limit for the text's length."""
     langs = sorted(profiles)
-    prototypes = _unit(np.array([profiles[x] for x in langs], np.float32).reshape(-1, DIMENSIONS))
+    prototypes = _prototypes(profiles)
+    sizes, lowest = zip(*(limits or [(0.0, 0.0)]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SLICE_BYTES):
-            vectors = _unit(bundles(part.column("text").to_pylist()))
+            vectors, letters = bundles(part.column("text").to_pylist())
+            vectors = _unit(vectors)
             cosines = vectors @ prototypes.T if langs else np.zeros((len(vectors), 1))
-            best = cosines.argmax(axis=1)
+            best, top = cosines.argmax(axis=1), cosines.max(axis=1)
             known = vectors.any(axis=1) & bool(langs)
+            limit = np.interp(np.log2(np.maximum(letters, 1)), sizes, lowest)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc"),
                  pa.array([langs[i] if k else UNKNOWN for i, k in zip(best, known)], pa.string()),
-                 pa.array(np.where(known, cosines.max(axis=1), 0).clip(0, 1).astype(np.float64))],
-                names=["doc", "lang_pred", "score"])
+                 pa.array(np.where(known, top, 0).clip(0, 1).astype(np.float64)),
+                 pa.array(known & (top > 0) & (top >= limit))],
+                names=["doc", "lang_pred", "score", "near"])
 
     kept = docs.select(F.struct(*(docs[c] for c in keep)).alias("doc"), "text")
     kind = kept.schema["doc"].dataType.simpleString()
-    return map_texts(kept, each, f"doc {kind}, lang_pred string, score double")
+    return map_texts(kept, each, f"doc {kind}, lang_pred string, score double, near boolean")
+
+
+def identify(docs: DataFrame, profiles: dict[str, list[float]], keep: list[str]) -> DataFrame:
+    """The columns ``keep`` as ``doc``, with ``lang_pred`` and ``score``.
+
+    The prediction is the profile with the highest cosine, the first by name
+    on a tie; the score is that cosine, or 0 where it is negative. A text that
+    is null or has no letter is ``und`` with score 0, as is every text when
+    there are no profiles. Only ``text`` is looked at.
+    """
+    return _identified(docs, profiles, keep, []).drop("near")
 
 
-def keep_known(docs: DataFrame, profiles: dict[str, list[float]]) -> DataFrame:
-    """``docs`` without texts that have no letter or are like none of the profiles."""
-    found = identify(docs, profiles, docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select("doc.*")
+def keep_known(docs: DataFrame, profiles: dict[str, list[float]], labelled: DataFrame | None = None) -> DataFrame:
+    """``docs`` without texts that have no letter or are too unlike all of the profiles.
+
+    What is too unlike follows from the scores of ``labelled`` texts, by
+    default those of ``docs`` that have a language.
+    """
+    limits = learn_limits(docs if labelled is None else labelled, profiles)
+    return _identified(docs, profiles, docs.columns, limits).where("near").select("doc.*")

@@ -27,3 +27,21 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and {1, 2, 5, 6} <= {r.doc_id for r in kept.collect()} <= {1, 2, 5, 6, 7}
     assert language.learn_profiles(docs.limit(0)) == {}
     assert {r.lang_pred for r in language.identify(docs, {}, ["doc_id"]).collect()} == {"und"}
+
+
+def test_languages_without_a_profile_are_rejected(spark, medium_dir):
+    """The foreign sentences are made up for this test."""
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = [
+        "Valiokunta kokoontuu ensi viikolla uudelleen keskustelemaan uusien koulujen rahoituksesta. Kylmä sää jatkuu "
+        "pohjoisessa, ja järvet pysyvät jäässä pitkälle kevääseen. Kalastajat odottavat kärsivällisesti.",
+        "Komite yeni okulların nasıl finanse edileceğini görüşmek üzere gelecek hafta yeniden toplanacak.",
+        "Η επιτροπή θα συνεδριάσει ξανά την επόμενη εβδομάδα για να συζητήσει τα νέα σχολεία.",
+        "委员会下周将再次开会讨论新学校的经费问题，并听取家长和老师的意见，然后再作出最后的决定。",
+    ]
+    clean = ["Please restart your router.", "The committee will meet again next week to discuss how the new schools "
+             "should be paid for.", "El comité se reunirá la próxima semana para hablar de las nuevas escuelas."]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign + clean)], docs.schema)
+    kept = {r.doc_id for r in language.keep_known(docs.union(added), language.learn_profiles(docs)).collect()}
+    assert {i for i in kept if i < 0} == {-5, -6, -7}
+    assert len(kept) - 3 >= 0.99 * docs.where("text rlike '[a-z]'").count()
