@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from qalens.llm.decontamination import normal_words
 
 COVERAGE = 0.8
 
-#: Usual short notices; longer licence texts can be passed in the same way.
+#: Usual short notices.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
@@ -27,6 +29,64 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+#: Further notices and the headers that the licences recommend for source files.
+HEADERS = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+     except in compliance with the License. You may obtain a copy of the License at
+     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
+     distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+     either express or implied. See the License for the specific language governing permissions and limitations under
+     the License."""),
+    ("CC-BY-NC-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International
+     License."""),
+    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+     option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+     WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+     General Public License for more details."""),
+]
+
+#: Name and version of each licence: a notice holds one phrase of every group.
+NAMES = {
+    "Apache-2.0": [["apache license", "apache software license"], ["2.0", "v2.0", "2", "v2"]],
+    "BSD-3-Clause": [["bsd-style", "bsd", "3-clause"]],
+    "CC-BY-4.0": [["attribution 4.0"]],
+    "CC-BY-NC-4.0": [["by-nc 4.0", "attribution-noncommercial 4.0"]],
+    "GPL-3.0": [["gnu general public license"],
+                ["version 3", "version 3.0", "v3", "v3.0", "license 3", "license 3.0"]],
+    "MIT": [["mit"]],
+    "MPL-2.0": [["mozilla public license"], ["2.0", "v2.0", "2", "v2"]],
+}
+
+#: The same for the full texts, which need not name themselves.
+CLAUSES = {
+    "Apache-2.0": NAMES["Apache-2.0"],
+    "BSD-3-Clause": [["endorse or promote products"]],
+    "GPL-3.0": [["gnu general public license version 3", "use with the gnu affero general public license"]],
+    "MIT": [["this permission notice shall be included"]],
+    "MPL-2.0": NAMES["MPL-2.0"],
+}
+
+#: What only a relative of the full text says.
+FOREIGN = {"BSD-3-Clause": ["all advertising materials mentioning"]}
+
+
+class Template(NamedTuple):
+    """A text to find, the phrases that tell it from its relatives, and those that only they have."""
+
+    license: str
+    text: str
+    marks: list[list[str]] = []
+    foreign: list[str] = []
+
+
+def standard_templates() -> list[Template]:
+    """Short notices, standard headers and full texts of the usual licences."""
+    folder = files("qalens.llm") / "license_texts"
+    return [*(Template(name, text, NAMES[name]) for name, text in [*NOTICES.items(), *HEADERS]),
+            *(Template(name, (folder / f"{name}.txt").read_text("utf-8"), marks, FOREIGN.get(name, []))
+              for name, marks in CLAUSES.items())]
+
 
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     """Pairs of places, rising in both, at which text and template agree.
@@ -68,10 +128,24 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def _spans(words: np.ndarray, template: list[int], coverage: float) -> Iterator[tuple[int, int, float]]:
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[i:i + len(phrase)] == phrase for i, w in enumerate(words) if w == phrase[0])
+
+
+def _longest(spans: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Spans in order, without those that overlap a longer one."""
+    kept = []
+    for span in sorted(spans, key=lambda x: (x[0] - x[1], x)):
+        if all(span[1] < x[0] or x[1] < span[0] for x in kept):
+            kept.append(span)
+    return sorted(kept)
+
+
+def _spans(words: np.ndarray, template: list[int], coverage: float, marks: list[list[list[int]]],
+           foreign: list[list[int]]) -> Iterator[tuple[int, int, float]]:
     """First and last place and coverage of each stretch of a text that holds a template."""
     size, step = len(template), max(1, len(template) // 2)
-    vocabulary, end = set(template), -1
+    wanted, end = Counter(template), -1
     hits = np.concatenate([[0], np.cumsum(np.isin(words, template))])
     starts = np.arange(0, len(words), step)
     stops = np.minimum(starts + size + step, len(words))
@@ -79,12 +153,18 @@ def _spans(words: np.ndarray, template: list[int], coverage: float) -> Iterator[
     best = None
     for start, stop in zip(starts[likely].tolist(), stops[likely].tolist()):
         part = words[start:stop].tolist()
-        if len(vocabulary.difference(part)) > (1 - coverage) * size:
+        if (wanted - Counter(part)).total() > (1 - coverage) * size:
             continue
         pairs = align(part, template)
         share = len(pairs) / size
         if share < coverage:
             continue
+        # Names and versions can stand where the template's unmatched ends belong.
+        (a, c), (b, d) = pairs[0], pairs[-1]
+        around = words[max(0, start + a - c):start + b + size - d].tolist()
+        if not all(any(_holds(around, x) for x in group) for group in marks) \
+                or any(_holds(around, x) for x in foreign):
+            continue
         span = start + pairs[0][0], start + pairs[-1][0], share
         if best and span[0] > end:
             yield best
@@ -102,14 +182,22 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
     Words are compared in lower case without the signs around them, and
     places count such words. A notice is found where the alignment covers
     the given share of its template's words, anywhere in the text and as
-    often as it occurs. Null and empty texts have none; repeated rows are
+    often as it occurs. By default these are the usual notices, headers and
+    full texts, which also have to show the name and version of their licence;
+    of overlapping finds of one licence the longest counts. Null and empty texts have none; repeated rows are
     each searched, and templates without words are never found.
     """
-    templates = NOTICES if templates is None else templates
-    names = sorted(templates)
-    owners, vocabulary, numbers = normal_words(pa.array([templates[n] for n in names], pa.string()))
-    wanted = [numbers[owners == i].tolist() for i in range(len(names))]
+    chosen = standard_templates() if templates is None else [Template(*x) for x in sorted(templates.items())]
+    texts = [t.text for t in chosen] + [x for t in chosen for x in [*sum(t.marks, []), *t.foreign]]
+    owners, vocabulary, numbers = normal_words(pa.array(texts, pa.string()))
+    coded_texts = [numbers[owners == i].tolist() for i in range(len(texts))]
+    wanted, phrases = coded_texts[:len(chosen)], iter(coded_texts[len(chosen):])
+    signs = [([[next(phrases) for _ in group] for group in t.marks], [next(phrases) for _ in t.foreign])
+             for t in chosen]
     known = vocabulary.to_pylist()
+    counts = np.zeros((len(known) + 1, len(chosen)), np.float32)
+    for i, template in enumerate(wanted):
+        np.add.at(counts[:, i], template, 1)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -119,13 +207,13 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
             ends = np.searchsorted(owner, np.arange(part.num_rows + 1))
             present = np.zeros((part.num_rows, len(known) + 1), bool)
             present[owner, coded] = True
-            found = []
-            for name, template in zip(names, wanted):
-                distinct = sorted(set(template))
-                # A notice can lack only so many words of its template.
-                missing = (~present[:, distinct]).sum(axis=1)
-                for i in np.flatnonzero(missing <= (1 - coverage) * len(template)) if template else ():
-                    found.extend((i, name, *s) for s in _spans(coded[ends[i]:ends[i + 1]], template, coverage))
+            # A notice can lack only so many words of its template.
+            missing = counts.sum(axis=0) - present.astype(np.float32) @ counts
+            spans = defaultdict(list)
+            for k, (template, sign) in enumerate(zip(wanted, signs)):
+                for i in np.flatnonzero(missing[:, k] <= (1 - coverage) * len(template)) if template else ():
+                    spans[i, chosen[k].license].extend(_spans(coded[ends[i]:ends[i + 1]], template, coverage, *sign))
+            found = [(*key, *span) for key, several in spans.items() for span in _longest(several)]
             if found:
                 row, name, first, last, share = zip(*found)
                 yield pa.RecordBatch.from_arrays(

@@ -25,3 +25,18 @@ def test_notices_anywhere_and_odd_rows(spark):
                      (6, "GPL-3.0", 50_000, 50_012), (7, "MIT", 0, 4), (7, "MIT", 0, 4)]
     assert licenses.find_licenses(docs.limit(0)).count() == 0
     assert licenses.find_licenses(docs, {"none": ""}).count() == 0
+
+
+def test_full_texts_headers_and_relatives(spark):
+    """Documents around the licence texts are made up for this test."""
+    standard = licenses.standard_templates()
+    gpl, header = licenses.NOTICES["GPL-3.0"], dict(licenses.HEADERS)["GPL-3.0"]
+    bsd = next(t.text for t in standard if t.license == "BSD-3-Clause" and len(t.text) > 500)
+    others = [gpl.replace("version 3", "version 2"), header.replace("version 3", "version 2"),
+              gpl.replace("General", "Lesser General"), bsd[:bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFT"):],
+              "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."]
+    rows = [(i, f"A few words first. {t.text} And some after.") for i, t in enumerate(standard)]
+    rows += [(100 + i, text) for i, text in enumerate(others)] + [(200, gpl.replace(", version 3", " v3"))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        *((i, t.license) for i, t in enumerate(standard)), (200, "GPL-3.0")]
