@@ -149,11 +149,11 @@ def _spans(words: np.ndarray, template: list[int], coverage: float, marks: list[
     hits = np.concatenate([[0], np.cumsum(np.isin(words, template))])
     starts = np.arange(0, len(words), step)
     stops = np.minimum(starts + size + step, len(words))
-    likely = hits[stops] - hits[starts] >= coverage * size
+    likely = (hits[stops] - hits[starts]) / size >= coverage
     best = None
     for start, stop in zip(starts[likely].tolist(), stops[likely].tolist()):
         part = words[start:stop].tolist()
-        if (wanted - Counter(part)).total() > (1 - coverage) * size:
+        if (wanted & Counter(part)).total() / size < coverage:
             continue
         pairs = align(part, template)
         share = len(pairs) / size
@@ -207,11 +207,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
             ends = np.searchsorted(owner, np.arange(part.num_rows + 1))
             present = np.zeros((part.num_rows, len(known) + 1), bool)
             present[owner, coded] = True
-            # A notice can lack only so many words of its template.
-            missing = counts.sum(axis=0) - present.astype(np.float32) @ counts
+            # Enough words of the template have to be there, whatever their order.
+            there = (present.astype(np.float32) @ counts).astype(np.int64)
             spans = defaultdict(list)
             for k, (template, sign) in enumerate(zip(wanted, signs)):
-                for i in np.flatnonzero(missing[:, k] <= (1 - coverage) * len(template)) if template else ():
+                for i in np.flatnonzero(there[:, k] / len(template) >= coverage) if template else ():
                     spans[i, chosen[k].license].extend(_spans(coded[ends[i]:ends[i + 1]], template, coverage, *sign))
             found = [(*key, *span) for key, several in spans.items() for span in _longest(several)]
             if found:

@@ -40,3 +40,16 @@ def test_full_texts_headers_and_relatives(spark):
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [
         *((i, t.license) for i, t in enumerate(standard)), (200, "GPL-3.0")]
+
+
+def test_notices_with_exactly_the_stated_coverage(spark):
+    docs = spark.createDataFrame([(1, "Licensed under the MIT License."), (2, "Released under the Apache License.")],
+                                 "doc_id bigint, text string")
+    assert [(r.doc_id, r.license, r.coverage) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT", 0.8)]
+    words = [f"w{i}" for i in range(100)]
+    for size, coverage in ((10, 0.8), (15, 0.8), (100, 0.55)):
+        enough = round(size * coverage)
+        docs = spark.createDataFrame([(n, " ".join(words[:n])) for n in (enough - 1, enough)],
+                                     "doc_id bigint, text string")
+        found = licenses.find_licenses(docs, {"made up": " ".join(words[:size])}, coverage).collect()
+        assert [r.doc_id for r in found] == [enough]
