@@ -55,8 +55,8 @@ def map_texts(rows: DataFrame, each: Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text.
+                limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` bytes of text and at most ``rows`` rows.
 
     A longer text forms a slice of its own, so memory follows the longest
     single text and not the number of rows that share a batch.
@@ -68,7 +68,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         part = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) // limit
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
-            yield batch.slice(start, end - start)
+            for first in range(start, end, rows):
+                yield batch.slice(first, min(rows, end - first))
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

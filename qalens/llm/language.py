@@ -15,8 +15,9 @@ from qalens.llm.common import map_texts, text_slices
 DIMENSIONS = 1024
 PER_LANGUAGE = 4000
 UNKNOWN = "und"
-BLOCK_TEXTS, BLOCK_GRAMS = 256, 8192
-SLICE_BYTES = 1 << 20
+BLOCK_GRAMS = 1024
+SLICE_TEXTS, SLICE_BYTES = 256, 1 << 20
+RANKED_GRAMS = 1 << 21
 
 #: Labelled texts per language that show how scores follow length, and the
 #: lengths in characters at which they are scored.
@@ -27,7 +28,7 @@ LENGTHS = [1 << k for k in range(3, 13)]
 NEAR = 0.4
 
 
-@lru_cache(maxsize=1 << 16)
+@lru_cache(maxsize=1 << 12)
 def letter_vector(letter: int, dimensions: int = DIMENSIONS) -> np.ndarray:
     """Random signs that belong to a letter, the same on every machine."""
     return np.random.default_rng(letter).integers(0, 2, dimensions).astype(np.float32) * 2 - 1
@@ -46,6 +47,7 @@ def bundles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     Letters are lower-cased and all else counts as one gap. Trigrams centre
     on a letter, so none spans two words. A text without letters is zero.
+    A vector takes 4 KB, so callers pass at most ``SLICE_TEXTS`` texts at once.
     """
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     joined = [f" {(t or '').lower()} " for t in texts]
@@ -60,20 +62,16 @@ def bundles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     del joined, points
     centre = np.flatnonzero(signs[1:-1]) + 1
     grams = (signs[centre - 1] * n + signs[centre]) * n + signs[centre + 1]
-    kinds, column = np.unique(grams, return_inverse=True) if n ** 3 > 1 << 24 else _ranked(grams, n ** 3)
+    kinds, column = np.unique(grams, return_inverse=True) if n ** 3 > RANKED_GRAMS else _ranked(grams, n ** 3)
     owner = owner[centre]
-    edges = np.searchsorted(owner, np.arange(0, len(texts) + BLOCK_TEXTS, BLOCK_TEXTS))
     for low in range(0, len(kinds), BLOCK_GRAMS):
         vectors = gram_vectors(kinds[low:low + BLOCK_GRAMS], letters)
-        for block, (start, end) in enumerate(zip(edges, edges[1:])):
-            first = block * BLOCK_TEXTS
-            rows = min(BLOCK_TEXTS, len(texts) - first)
-            at, here = column[start:end] - low, owner[start:end] - first
-            if len(kinds) > BLOCK_GRAMS:
-                inside = (at >= 0) & (at < len(vectors))
-                at, here = at[inside], here[inside]
-            counts = np.bincount(here * len(vectors) + at, minlength=rows * len(vectors))
-            out[first:first + rows] += counts.reshape(rows, -1).astype(np.float32) @ vectors
+        at, here = column - low, owner
+        if len(kinds) > BLOCK_GRAMS:
+            inside = (at >= 0) & (at < len(vectors))
+            at, here = at[inside], here[inside]
+        counts = np.bincount(here * len(vectors) + at, minlength=len(texts) * len(vectors))
+        out += counts.reshape(len(texts), -1).astype(np.float32) @ vectors
     return out, np.bincount(owner, minlength=len(texts))
 
 
@@ -115,7 +113,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dic
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for part in text_slices(batches, limit=SLICE_BYTES):
+        for part in text_slices(batches, limit=SLICE_BYTES, rows=SLICE_TEXTS):
             langs = np.array(part.column("lang").to_pylist(), object)
             vectors = _unit(bundles(part.column("text").to_pylist())[0])
             for lang in set(langs):
@@ -148,7 +146,7 @@ def learn_limits(labelled: DataFrame, profiles: dict[str, list[float]]) -> list[
     prototypes = _prototypes(profiles)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=SLICE_BYTES):
+        for part in text_slices(batches, limit=SLICE_BYTES, rows=SLICE_TEXTS):
             texts = [t for t in part.column("text").to_pylist() if t]
             for length in LENGTHS:
                 vectors, letters = bundles([t[:length] for t in texts])
@@ -171,7 +169,7 @@ def _identified(docs: DataFrame, profiles: dict[str, list[float]], keep: list[st
     sizes, lowest = zip(*(limits or [(0.0, 0.0)]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=SLICE_BYTES):
+        for part in text_slices(batches, limit=SLICE_BYTES, rows=SLICE_TEXTS):
             vectors, letters = bundles(part.column("text").to_pylist())
             vectors = _unit(vectors)
             cosines = vectors @ prototypes.T if langs else np.zeros((len(vectors), 1))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from qalens.llm.common import split_words
 
 CACHED_WORDS = 100_000
 JOINED_WORDS = 64
+BATCH_TEXTS = 256
 WORD_END = "</w>"
 
 
@@ -75,8 +77,10 @@ class WordEncoder:
         for word, found in zip(rest, self._batch(rest)):
             known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def _batch(self, texts: list[str]):
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _batch(self, texts: list[str]) -> Iterator[Encoding]:
+        """Encodings take far more memory than their ids, so a few are made at a time."""
+        for at in range(0, len(texts), BATCH_TEXTS):
+            yield from self.tokenizer.encode_batch_fast(texts[at:at + BATCH_TEXTS], add_special_tokens=False)
 
 
 def _parts(word: str) -> tuple[str, str]:
