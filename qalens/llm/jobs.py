@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.llm import (classifier, decontamination, language, licenses, packing, quality, simhash,
-                        token_totals, urls, warc)
+from qalens.llm import (classifier, decontamination, language, licenses, packing, personal_data, quality,
+                        simhash, token_totals, urls, warc)
 from qalens.llm.common import work_folder
 from qalens.sources.tables import read_table
 
@@ -99,3 +99,13 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or with its parts in another order."""
     return decontamination.contaminated(read_table(spark, folder, "documents"),
                                         read_table(spark, folder, "benchmark"))
+
+
+def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold personal data, with counts and a digest of the kinds that need no context."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"), ["doc_id"])
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc.doc_id", *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.PLAIN_KINDS),
+        F.sha2(personal_data.listed(of(*personal_data.PLAIN_KINDS)), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"))
