@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.llm import (classifier, decontamination, language, licenses, packing, personal_data, quality,
-                        simhash, token_totals, urls, warc)
+                        search, simhash, token_totals, urls, warc)
 from qalens.llm.common import work_folder
 from qalens.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.PLAIN_KINDS),
         F.sha2(personal_data.listed(of(*personal_data.PLAIN_KINDS)), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

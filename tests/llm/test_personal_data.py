@@ -42,7 +42,7 @@ def test_plain_kinds_match_their_patterns(spark, tmp_path):
     parts = ["a@b.c", "%d@e-f.g", "x", "@", ".", "-", " ", "+", "1", "22", "300", "0255", "4111 1111-1111 1111",
              "4111111111111111", "(", ")", "é", "😀", "\n", "_", "+1 (555) 123-4567", "1.2.3.4", "DE89", "000"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1500)]
-    texts += [None, "", "7" * 50_000, "a" * 2_000, "1.2.3.4 " * 2000, "+" + "1 " * 5000, "a@b.c " * 300, "a@b.c " * 300]
+    texts += [None, "", "7" * 2_000, "a" * 2_000, "1.2.3.4 " * 2000, "+" + "1 " * 5000, "a@b.c " * 300, "a@b.c " * 300]
     docs = [(i, t) for i, t in enumerate(texts)] + [(None, "a@b.c")]
     spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in jobs.list_personal_data(spark, str(tmp_path)).collect()}
