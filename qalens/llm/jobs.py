@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.llm import (classifier, decontamination, language, licenses, packing, personal_data, quality,
-                        search, simhash, token_totals, urls, warc)
+from qalens.llm import (classifier, collocations, decontamination, language, licenses, packing, personal_data,
+                        quality, search, simhash, token_totals, urls, warc)
 from qalens.llm.common import work_folder
 from qalens.sources.tables import read_table
 
@@ -114,3 +114,8 @@ def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
