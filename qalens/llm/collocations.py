@@ -3,13 +3,14 @@
 Phrases are counted in stripes: a prefix keys an associative counter of the
 words that follow it. Stripes of different texts merge item by item, and one
 merged stripe tells the prefix's extensions, how often each occurs, and
-whether one of them covers all of the prefix's occurrences.
+whether one of them covers all of the prefix's occurrences. Most phrases are
+rare, so 64-bit hashes are counted first, one length after the other; only
+phrases whose hash is frequent enter the stripes as text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ RANK_PARTS = 64
 #: Decimals, as the products can exceed 64 bits.
 SCORE = ("(CAST(1000 * a AS DECIMAL(19, 0)) * CAST(n AS DECIMAL(18, 0)))"
          " DIV (CAST(l AS DECIMAL(18, 0)) * CAST(r AS DECIMAL(18, 0)))")
-COUNTED = "lang string, prefix string, next string, n bigint"
+STRIPES = "lang string, words int, prefix string, next string, n bigint"
 
 #: A to Z become small, tabs are spaces, and signs that end a piece are line breaks.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b
@@ -57,13 +58,13 @@ class Words:
         end = len(self.ids) - length + 1
         return np.flatnonzero(self.piece[:max(end, 0)] == self.piece[length - 1:])
 
-    def bits(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """A bit for each phrase, the same wherever its words and language are."""
+    def hashed(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A hash for each phrase, the same wherever its words and language are."""
         mixed = np.zeros(len(starts), np.uint64)
         for i in range(length):
             mixed = (mixed ^ self.hashes[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        return (mixed % np.uint64(BITS)).astype(np.int64)
+        return mixed.view(np.int64)
 
     def stripes(self, starts: np.ndarray, length: int) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct phrases at ``starts``: prefix, next word, and how often the one follows the other."""
@@ -85,51 +86,75 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
             yield lang, Words(part.column("text").filter(pc.equal(langs, lang)), lang)
 
 
-def _count(texts: DataFrame, length: int, known: DataFrame | None) -> DataFrame:
-    """Merged stripes of all phrases of ``length`` words that can occur ``LEAST`` times.
+def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    at = hashes & (BITS - 1)
+    return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
-    ``known`` has the frequent phrases that are one word shorter; both the
-    prefix and the rest of a frequent phrase are among them. Tasks look them
-    up in a bit set of fixed size. Phrases that share a bit by chance
-    are counted for nothing, and none is missed.
+
+def _frequent_hashes(texts: DataFrame, length: int, known: np.ndarray) -> DataFrame:
+    """Hashes of the phrases of ``length`` words that occur ``LEAST`` times, and a few more by chance.
+
+    ``known`` has the bits of the frequent phrases that are one word shorter,
+    among which both the prefix and the rest of a frequent phrase are.
     """
-    bits = None if known is None else texts.sparkSession.sparkContext.broadcast(_bit_set(known, length - 1))
+    bits = texts.sparkSession.sparkContext.broadcast(known)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _texts_by_language(batches):
+        for _, words in _texts_by_language(batches):
             starts = words.starts(length)
-            if bits is not None and len(starts):
-                shorter = words.starts(length - 1)
+            if length > 1 and len(starts):
                 held = np.zeros(len(words.ids), bool)
-                at = words.bits(shorter, length - 1)
-                held[shorter] = bits.value[at >> 3] >> (at & 7) & 1
+                shorter = words.starts(length - 1)
+                held[shorter] = _held(bits.value, words.hashed(shorter, length - 1))
                 starts = starts[held[starts] & held[starts + 1]]
-            prefixes, following, counts = words.stripes(starts, length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(counts), pa.string()), pa.array(prefixes, pa.string()),
-                 pa.array(following, pa.string()), pa.array(counts)], names=["lang", "prefix", "next", "n"])
+            hashes, counts = np.unique(words.hashed(starts, length), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], names=["hash", "n"])
 
-    return map_texts(texts, each, COUNTED).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+    counted = map_texts(texts, each, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    return staged(counted.where(F.col("n") >= LEAST).select("hash"), f"frequent-{length}")
 
 
-def _bit_set(known: DataFrame, length: int) -> np.ndarray:
-    """``BITS`` bits, of which those of the ``known`` phrases are set."""
+def _bit_set(hashes: DataFrame) -> np.ndarray:
+    """``BITS`` bits, of which those of ``hashes`` are set: a table of fixed size, however many there are.
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _texts_by_language(batches):
-            bits = words.bits(words.starts(length), length)
-            yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
-
-    rows = map_texts(known.select("lang", F.col("phrase").alias("text")), each, "bit bigint")
+    Spark builds it in parts. With very many hashes more bits are set by
+    chance and more phrases counted in vain, but none is missed.
+    """
     size = 1 << 15
-    parts = rows.groupBy(F.floor(F.col("bit") / size).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("bit") % size).alias("bits"))
+    bit = F.col("hash").bitwiseAND(BITS - 1)
+    parts = hashes.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit % size).alias("bits"))
     out = np.zeros((BITS // size, size // 8), np.uint8)
     for row in parts.toLocalIterator():
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return out.reshape(-1)
 
 
+def _merged_stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Stripes of all texts for phrases whose hash is ``frequent``, merged item by item.
+
+    A row without ``next`` has the number of all words of its language.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _texts_by_language(batches):
+            yield _rows(lang, 0, [""], [None], [len(words.ids)])
+            for length in range(1, LONGEST + 1):
+                starts = words.starts(length)
+                starts = starts[_held(bits.value, words.hashed(starts, length))]
+                yield _rows(lang, length, *words.stripes(starts, length))
+
+    return map_texts(texts, each, STRIPES).groupBy("lang", "words", "prefix", "next").agg(F.sum("n").alias("n"))
+
+
+def _rows(lang: str, length: int, prefixes: list, following: list, counts: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(counts), pa.string()), pa.array([length] * len(counts), pa.int32()),
+         pa.array(prefixes, pa.string()), pa.array(following, pa.string()), pa.array(counts, pa.int64())],
+        names=["lang", "words", "prefix", "next", "n"])
+
+
 def count_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``LONGEST`` words that occur ``LEAST`` times in a language, and each language's words.
 
@@ -137,16 +162,14 @@ def count_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     number), ``phrase`` and ``n``; the second ``lang`` and ``total``.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    words = staged(_count(texts, 1, None), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    levels, found = [], words
+    known = frequent = np.zeros(BITS // 8, np.uint8)
     for length in range(1, LONGEST + 1):
-        if length > 1:
-            found = staged(_count(texts, length, levels[-1]), f"phrases-{length}")
-        levels.append(found.where(F.col("n") >= LEAST).select(
-            "lang", "prefix", "next", F.lit(length).alias("words"),
-            F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), "n"))
-    return reduce(DataFrame.union, levels), totals
+        known = _bit_set(_frequent_hashes(texts, length, known))
+        frequent = frequent | known
+    stripes = staged(_merged_stripes(texts, frequent), "stripes")
+    phrases = stripes.where((F.col("n") >= LEAST) & F.col("next").isNotNull()).select(
+        "lang", "prefix", "next", "words", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), "n")
+    return phrases, stripes.where("next IS NULL").select("lang", F.col("n").alias("total"))
 
 
 def _uncovered(phrases: DataFrame) -> DataFrame:
@@ -176,7 +199,6 @@ def collocations(docs: DataFrame, limit: int = 2000) -> DataFrame:
     are ignored, and an empty table gives no rows.
     """
     phrases, totals = count_phrases(docs)
-    phrases = staged(phrases, "frequent")
     known = phrases.select("lang", "phrase", "n")
     words = F.split("phrase", " ")
     part = lambda start, size: F.array_join(F.slice(words, start, size), " ")
