@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -65,6 +68,39 @@ def state_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system behind a path, and the path as it knows it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def input_state(spark: SparkSession, paths: Iterable[str], *more: str) -> str:
+    """A key for some files as they are now (paths, sizes, change times) and for ``more``."""
+    parts = list(more)
+    for path in paths:
+        files, found = _file_system(spark, path)
+        parts.extend(sorted(f"{x.getPath().toString()}:{x.getLen()}:{x.getModificationTime()}"
+                            for x in files.listStatus(found)))
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def finished_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table below ``path``, or what ``make`` gives, written there first.
+
+    Each attempt writes a folder of its own and counts once Spark has marked
+    it complete, so a job that was stopped is done again and nothing is removed.
+    """
+    files, found = _file_system(spark, path)
+    if files.exists(found):
+        for attempt in sorted(x.getPath().toString() for x in files.listStatus(found)):
+            if files.exists(_file_system(spark, f"{attempt}/_SUCCESS")[1]):
+                return spark.read.parquet(attempt)
+    df = make()
+    attempt = os.path.join(path, uuid.uuid4().hex)
+    df.write.parquet(attempt)
+    return spark.read.schema(df.schema).parquet(attempt)
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and continue from the copy.
 
