@@ -15,6 +15,8 @@ from qalens.llm.tokenizing import word_encoder
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 BLOCK_TOKENS = 4 << 20
+#: A window may stay open for at most one part in this many.
+SLACK = 256
 PIECE = ("start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
          "ids binary")
 
@@ -71,6 +73,23 @@ def best_fit(sizes: Iterable[int], window: int = WINDOW) -> list[tuple[int, int]
     return placed
 
 
+def refilled(pieces: list[tuple[int, int, int]], window: int, sequence: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Lay pieces end to end, cut them at full windows, and cut the end into lengths that are powers of two.
+
+    Neither kind of sequence needs padding. ``pieces`` are document, start and
+    length; the result has the number of the sequence and the offset in it before these.
+    """
+    left = sum(length for _, _, length in pieces)
+    room = offset = 0
+    for doc, start, length in pieces:
+        while length:
+            if not room:
+                room, offset, sequence = min(window, 1 << left.bit_length() - 1), 0, sequence + 1
+            part = min(room, length)
+            yield sequence - 1, offset, doc, start, part
+            start, length, room, offset, left = start + part, length - part, room - part, offset + part, left - part
+
+
 def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW,
          end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Token ids of every document, cut into pieces and placed in windows.
@@ -81,8 +100,10 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW,
     is its tokens and ``end_id``; a null text is only the latter. Documents
     longer than a window are first cut into full ones, and what remains of
     each is packed with its neighbours in the same input split, so that
-    texts are never shuffled. Memory holds one block of documents at a time,
-    and a block fills all but its last few windows. A repeated task gives the
+    texts are never shuffled. Memory holds one block of documents at a time.
+    What best fit leaves in windows with much room is laid end to end and cut
+    to fill them; the last tokens of a block form sequences whose lengths are
+    powers of two, which need no padding. A repeated task gives the
     same sequences. Repeated rows are packed each time, and other columns
     are ignored.
     """
@@ -119,8 +140,15 @@ def _placed(names: pa.Array, raw: list[bytes], window: int, sequence: int) -> It
             sequence += 1
         if tokens > full:
             rest.append((i, full, tokens - full))
+    placed = best_fit([r[2] for r in rest], window)
+    filled: dict[int, int] = {}
+    for (name, _), (_, _, length) in zip(placed, rest):
+        filled[name] = filled.get(name, 0) + length
+    loose = {name for name, length in filled.items() if window - length > window // SLACK}
     pieces.extend((sequence + name, offset, *piece)
-                  for piece, (name, offset) in zip(rest, best_fit([r[2] for r in rest], window)))
+                  for piece, (name, offset) in zip(rest, placed) if name not in loose)
+    pieces.extend(refilled([piece for piece, (name, _) in zip(rest, placed) if name in loose], window,
+                           sequence + len(filled)))
     pieces.sort()
     for at in range(0, len(pieces), 4096):
         number, offset, doc, start, length = map(np.array, zip(*pieces[at:at + 4096]))
