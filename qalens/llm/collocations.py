@@ -30,7 +30,7 @@ RANK_PARTS = 64
 #: Decimals, as the products can exceed 64 bits.
 SCORE = ("(CAST(1000 * a AS DECIMAL(19, 0)) * CAST(n AS DECIMAL(18, 0)))"
          " DIV (CAST(l AS DECIMAL(18, 0)) * CAST(r AS DECIMAL(18, 0)))")
-STRIPES = "lang string, words int, prefix string, next string, n bigint"
+STRIPES = "lang string, words int, prefix string, next array<string>, n array<bigint>"
 
 #: A to Z become small, tabs are spaces, and signs that end a piece are line breaks.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b
@@ -66,17 +66,22 @@ class Words:
             mixed ^= mixed >> np.uint64(29)
         return mixed.view(np.int64)
 
-    def stripes(self, starts: np.ndarray, length: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The distinct phrases at ``starts``: prefix, next word, and how often the one follows the other."""
+    def stripes(self, starts: np.ndarray, length: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """A stripe for each prefix of the phrases at ``starts``.
+
+        Returns the prefixes, where the words that follow each begin (and the
+        last end), these words, and how often they follow.
+        """
         size = len(self.names)
         prefix = np.zeros(len(starts), np.int64)
         for i in range(length - 1):
             prefix = np.unique(prefix * size + self.ids[starts + i], return_inverse=True)[1]
-        _, first, counts = np.unique(prefix * size + self.ids[starts + length - 1], return_index=True, return_counts=True)
-        at = starts[first]
-        columns = [self.names[self.ids[at + i]].tolist() for i in range(length - 1)]
-        prefixes = list(map(" ".join, zip(*columns))) if columns else [""] * len(at)
-        return prefixes, self.names[self.ids[at + length - 1]], counts
+        pairs, at, counts = np.unique(prefix * size + self.ids[starts + length - 1], return_index=True, return_counts=True)
+        first = np.flatnonzero(np.diff(pairs // max(size, 1), prepend=-1))
+        heads = starts[at[first]]
+        columns = [self.names[self.ids[heads + i]].tolist() for i in range(length - 1)]
+        prefixes = list(map(" ".join, zip(*columns))) if columns else [""] * len(heads)
+        return prefixes, np.append(first, len(pairs)), self.names[self.ids[starts[at] + length - 1]], counts
 
 
 def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -139,19 +144,23 @@ def _merged_stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _texts_by_language(batches):
-            yield _rows(lang, 0, [""], [None], [len(words.ids)])
+            yield _rows(lang, 0, [""], [0, 1], [None], [len(words.ids)])
             for length in range(1, LONGEST + 1):
                 starts = words.starts(length)
                 starts = starts[_held(bits.value, words.hashed(starts, length))]
                 yield _rows(lang, length, *words.stripes(starts, length))
 
-    return map_texts(texts, each, STRIPES).groupBy("lang", "words", "prefix", "next").agg(F.sum("n").alias("n"))
+    counters = F.inline(F.arrays_zip("next", "n"))
+    return map_texts(texts, each, STRIPES).select("lang", "words", "prefix", counters) \
+        .groupBy("lang", "words", "prefix", "next").agg(F.sum("n").alias("n"))
 
 
-def _rows(lang: str, length: int, prefixes: list, following: list, counts: list) -> pa.RecordBatch:
+def _rows(lang: str, length: int, prefixes: list, begins: list, following: list, counts: list) -> pa.RecordBatch:
+    begins = pa.array(begins, pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(counts), pa.string()), pa.array([length] * len(counts), pa.int32()),
-         pa.array(prefixes, pa.string()), pa.array(following, pa.string()), pa.array(counts, pa.int64())],
+        [pa.array([lang] * len(prefixes), pa.string()), pa.array([length] * len(prefixes), pa.int32()),
+         pa.array(prefixes, pa.string()), pa.ListArray.from_arrays(begins, pa.array(following, pa.string())),
+         pa.ListArray.from_arrays(begins, pa.array(counts, pa.int64()))],
         names=["lang", "words", "prefix", "next", "n"])
 
 
