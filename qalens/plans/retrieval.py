@@ -12,6 +12,7 @@ import hashlib
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ SOURCE_KINDS = ("pdf", "csv", "mongo")
 # Collection searched for questions against a collection source.
 DEFAULT_COLLECTION = "products"
 TOP_K = 3
+MOST_CELLS = 4096
 
 
 def source_kind(col="source_type"):
@@ -283,30 +285,32 @@ def nearest_vectors(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFra
                            query_vec="embedding", item_vec="nvec", exclude_self=True)
 
 
-def approx_nearest_vectors(spark: SparkSession, folder: str, k: int = TOP_K,
-                           tables: int = 8, seed: int = 7) -> DataFrame:
-    """Approximate ``k`` nearest neighbours through random-hyperplane hashing.
+def approx_nearest_vectors(spark: SparkSession, folder: str, k: int = TOP_K, recall: float = 0.95,
+                           sample_rows: int = 20_000) -> DataFrame:
+    """Approximate ``k`` nearest neighbours: each vector is compared with those in the cells nearest to it.
 
-    Candidates are vectors sharing a signature in any of ``tables`` hash
-    tables; their exact distances are ranked. Vectors left with fewer than
-    ``k`` candidates are searched exactly, so each returns min(k, others) rows.
+    Cells, and how many to visit for ``recall``, are fitted on about
+    ``sample_rows`` vectors, chosen by a hash of their id; every vector is then
+    placed in its cell. Vectors left with fewer than ``k`` candidates are
+    searched exactly, so each returns min(k, others) rows.
     """
-    valid = _valid(spark, folder).select("vec_id", "embedding")
-    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("w")).first()
-    n, width = int(stats["n"]), int(stats["w"] or 0)
-    if n == 0:
+    valid = materialize(_valid(spark, folder).select("vec_id", "embedding"))
+    n = valid.count()
+    if n <= k + 1:
+        return nearest_vectors(spark, folder, k)
+    share = int(min(1.0, sample_rows / n) * (1 << 20))
+    chosen = valid.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share).orderBy("vec_id").select("embedding")
+    sample = np.array([r["embedding"] for r in chosen.collect()], np.float64)
+    if len(sample) <= k + 1:
         return nearest_vectors(spark, folder, k)
-    bits = max(1, min(16, round(math.log2(max(2.0, n / 64)))))
-    planes = vectors.random_hyperplanes(width, bits, tables, seed)
-    keyed = valid.select("vec_id", "embedding", F.explode(vectors.lsh_keys(
-        F.col("embedding"), planes)).alias("_k")).select(
-        "vec_id", "embedding", F.col("_k.table").alias("_t"), F.col("_k.code").alias("_c"))
-    items = keyed.select(F.col("vec_id").alias("neighbor_id"), F.col("embedding").alias("nvec"),
-                         "_t", "_c")
-    per_table = vectors.nearest(keyed, items, k, group_cols=["_t", "_c"], query_id="vec_id",
-                                item_id="neighbor_id", query_vec="embedding", item_vec="nvec",
-                                exclude_self=True)
-    cand = per_table.groupBy("vec_id", "neighbor_id").agg(F.min("distance").alias("distance"))
+    centres, visits = vectors.fit_cells(sample, min(MOST_CELLS, math.isqrt(len(sample))), k, recall)
+    items = valid.select(F.col("vec_id").alias("neighbor_id"), F.col("embedding").alias("nvec"),
+                         vectors.cells_column(F.col("embedding"), centres, 1)[0].alias("_c"))
+    keyed = valid.select("vec_id", "embedding", F.explode(
+        vectors.cells_column(F.col("embedding"), centres, visits)).alias("_c"))
+    per_cell = vectors.nearest(keyed, items, k, group_cols=["_c"], query_id="vec_id", item_id="neighbor_id",
+                                query_vec="embedding", item_vec="nvec", exclude_self=True)
+    cand = per_cell.groupBy("vec_id", "neighbor_id").agg(F.min("distance").alias("distance"))
     ranked = cand.withColumn("rank", F.row_number().over(
         Window.partitionBy("vec_id").orderBy("distance", "neighbor_id"))).where(F.col("rank") <= k)
     need = min(k, n - 1)
