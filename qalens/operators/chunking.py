@@ -4,7 +4,7 @@ A chunk is a run of ``size`` consecutive clean lines (stripped, non-blank)
 joined by a newline. ``chunk_documents`` cuts each document on its own and
 needs no shuffle; ``chunk_source`` counts lines across all documents of a
 source, as happens when a source is chunked as one joined string, and
-numbers lines with range buckets so a large source is spread over tasks.
+numbers lines in ranges so a large source is spread over tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from qalens.functions.text import clean_line_array
 from qalens.operators.ordering import running_totals, width_bucket, with_ordinal
+from qalens.session import materialize
 
 CHUNK_LINES = 10
 DEFAULT_MAX_CHARS = 500_000
@@ -61,16 +62,12 @@ def source_lines(corpus: DataFrame, separator_kinds=("mongo",)) -> DataFrame:
     return lines.unionByName(seps)
 
 
-def chunk_lines(lines: DataFrame, order_cols: list[str], size: int = CHUNK_LINES,
-                ranges=None) -> DataFrame:
+def chunk_lines(lines: DataFrame, order_cols: list[str], size: int = CHUNK_LINES) -> DataFrame:
     """Number lines densely per source in ``order_cols`` order and cut them into chunks.
 
-    ``ranges`` are range expressions of the order (see ``operators.ordering``);
-    by default runs of 1,024 documents. Returns ``source_kind, source_id,
-    chunk_no, first_doc_no, n_lines, text``.
+    Returns ``source_kind, source_id, chunk_no, first_doc_no, n_lines, text``.
     """
-    ranges = ranges if ranges is not None else [width_bucket(order_cols[0], DOCS_PER_RANGE)]
-    numbered = with_ordinal(lines, order_cols, "_ord", group_cols=list(SOURCE_KEY), bucket=ranges)
+    numbered = with_ordinal(lines, order_cols, "_ord", group_cols=list(SOURCE_KEY))
     chunked = numbered.withColumn("chunk_no", F.floor((F.col("_ord") - 1) / size).cast("int"))
     grouped = chunked.groupBy(*SOURCE_KEY, "chunk_no").agg(
         F.array_sort(F.collect_list(F.struct("_ord", "doc_no", "line"))).alias("_ls"))
@@ -83,7 +80,7 @@ def chunk_lines(lines: DataFrame, order_cols: list[str], size: int = CHUNK_LINES
 
 def chunk_source(corpus: DataFrame, size: int = CHUNK_LINES) -> DataFrame:
     """Chunks of ``size`` clean lines counted across all documents of each source."""
-    return chunk_lines(source_lines(corpus), ["doc_no", "line_no"], size)
+    return chunk_lines(source_lines(materialize(corpus)), ["doc_no", "line_no"], size)
 
 
 def cap_chunks(chunks: DataFrame, max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:

@@ -3,18 +3,15 @@
 Positions, running totals and dense line numbers depend on a total order.
 A plain ``row_number()`` over an unpartitioned window, or over a window
 partitioned by a hot key (one file or collection holding a third of all
-rows), sorts that whole input in one task. Here the order key is cut into
-ranges instead:
-
-1. every row gets a range: an expression of the order key that never
-   decreases along it (the day of a timestamp, ``line_no div 65536``); a hot
-   key spans many ranges;
-2. the per-(range, group) totals form a small table whose prefix sums are
-   the offsets of each range;
-3. a window inside each (range, group) adds the local running total.
-
-The join with the offsets and the final window share one hash partitioning,
-so the input is shuffled once.
+rows), sorts that whole input in one task. Here the order is cut into ranges
+instead: each task counts within its range, and the small table of the
+ranges' totals says where each begins.
+
+Positions use ranges of equal depth that Spark draws from the order key
+itself, so half of all rows may fall on one day or one instant. Running
+totals use ranges given as an expression of the order key (``line_no div
+65536``). Both store the rows once, as each is needed for the totals and for
+the result.
 """
 
 from __future__ import annotations
@@ -24,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qalens.session import materialize
+
 _BUCKET = "_range_bucket"
 
 
@@ -43,6 +42,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, C
     staged = df.select("*", *(c.alias(name) for c, name in zip(bucket, bucket_names)))
     for name, col in totals.items():
         staged = staged.withColumn(value_names[name], col.cast("long"))
+    staged = materialize(staged)
 
     part_keys = bucket_names + group_cols
     per_range = staged.groupBy(*part_keys).agg(
@@ -63,15 +63,25 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], totals: dict[str, C
     return out.drop(*drop)
 
 
-def with_ordinal(df: DataFrame, order_cols: Sequence[str], name: str, bucket: Sequence[Column],
+def with_ordinal(df: DataFrame, order_cols: Sequence[str], name: str,
                  group_cols: Sequence[str] = ()) -> DataFrame:
-    """Number rows 1, 2, ... in ``order_cols`` order, within ``group_cols`` if given."""
-    return running_totals(df, order_cols, {name: F.lit(1)}, bucket, group_cols)
-
+    """Number rows 1, 2, ... in ``order_cols`` order, within ``group_cols`` if given.
 
-def day_bucket(ts: str) -> Column:
-    """Range expression for a timestamp order key: its calendar day."""
-    return F.datediff(F.col(ts).cast("date"), F.lit("1970-01-01").cast("date"))
+    Group keys must be non-null. Rows tied on the whole order key are numbered
+    in an arbitrary order, which is stored and so stays the same.
+    """
+    keys = [*group_cols, *order_cols]
+    # Ids count up within a task; the bits above the 33rd are the task's number.
+    placed = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_place", F.monotonically_increasing_id())
+                         .withColumn("_range", F.shiftright("_place", 33)))
+    ranges = placed.groupBy("_range", *group_cols).agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.select("_range", *group_cols, (
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(shifts, ["_range", *group_cols]).withColumn(
+        name, F.col("_place") + F.col("_shift")).select(*[c for c in df.columns if c != name], name)
 
 
 def width_bucket(col: str, width: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qalens.functions.numbers import nan_to_null
-from qalens.operators.ordering import day_bucket, rank_top, with_ordinal
+from qalens.operators.ordering import rank_top, with_ordinal
 
 
 def metric_total(df: DataFrame, metric: str) -> DataFrame:
@@ -72,16 +72,8 @@ def top_rows(df: DataFrame, metric: str, label_cols: list[str], n: int = 5,
 
 
 def number_points(points: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Number points ``(x, y)`` from 1 in x then y order, within ``group_cols`` if given.
-
-    Ranges are days. Dates typed without a time all fall on midnight, the
-    first moment of their day, so those are cut further by the size of y: a
-    day that holds most of the rows still spans many tasks.
-    """
-    size = F.floor(F.least(F.signum("y") * F.log2(1 + F.abs("y")) * 16, F.lit(float(1 << 19))))
-    at_midnight = F.col("x") == F.col("x").cast("date").cast("timestamp_ntz")
-    return with_ordinal(points, ["x", "y"], "point_no", group_cols=group_cols or [],
-                        bucket=[day_bucket("x"), F.when(at_midnight, size).otherwise(1 << 20)])
+    """Number points ``(x, y)`` from 1 in x then y order, within ``group_cols`` if given."""
+    return with_ordinal(points, ["x", "y"], "point_no", group_cols=group_cols or [])
 
 
 def time_series(df: DataFrame, x: str, y: str) -> DataFrame:

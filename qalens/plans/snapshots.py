@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from qalens.functions.embedding import HASHED, TextEmbedder
 from qalens.functions.text import sha256_hex
 from qalens.operators.chunking import chunk_source
-from qalens.operators.ordering import day_bucket, with_ordinal
+from qalens.operators.ordering import with_ordinal
 from qalens.plans.indexing import INDEX_COLUMNS
 from qalens.session import state_path
 from qalens.sources import collection
@@ -57,8 +57,7 @@ def snapshot_chunks(states: DataFrame) -> DataFrame:
     """Chunks of every (day, collection) state, as the collection index cuts them."""
     keyed = states.withColumn("_src", F.concat_ws(_SEP, F.col("collection"),
                                                   F.col("day").cast("string")))
-    numbered = with_ordinal(keyed, ["exported_at", "doc_key"], "doc_no", group_cols=["_src"],
-                            bucket=[day_bucket("exported_at")])
+    numbered = with_ordinal(keyed, ["exported_at", "doc_key"], "doc_no", group_cols=["_src"])
     rendered = numbered.where(F.col("text").isNotNull()).select(
         F.lit("mongo").alias("source_kind"), F.col("_src").alias("source_id"),
         F.col("doc_no").cast("long").alias("doc_no"), "text")

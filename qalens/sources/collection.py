@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.operators.ordering import day_bucket, with_ordinal
+from qalens.operators.ordering import with_ordinal
 
 
 DEFAULT_DOC_LIMIT = 5_000
@@ -149,16 +149,15 @@ def clamp_limit(n: int) -> int:
 def first_documents(docs: DataFrame, n: int = DEFAULT_DOC_LIMIT) -> DataFrame:
     """The first ``n`` export rows of each collection in (exported_at, doc_key, body) order.
 
-    Positions come from range buckets of the export day (see
-    ``operators.ordering``), so a collection holding most of the rows is
-    numbered by many tasks; ``row_number() <= n`` over the collection would
+    Positions come from ranges of equal depth (see ``operators.ordering``), so a
+    collection or day holding most of the rows is numbered by many tasks; ``row_number() <= n`` over the collection would
     send every row of a collection to one task once ``n`` is above Spark's
     group-limit threshold.
     """
     n = clamp_limit(n)
     numbered = with_ordinal(docs.select("collection", "doc_key", "exported_at", "body"),
                             ["exported_at", "doc_key", "body"], "position",
-                            group_cols=["collection"], bucket=[day_bucket("exported_at")])
+                            group_cols=["collection"])
     return numbered.where(F.col("position") <= n).select(
         "collection", F.col("position").cast("int").alias("position"), "doc_key", "exported_at")
 

@@ -8,17 +8,19 @@ position in export order within the collection).
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.functions.text import is_blank
-from qalens.operators.ordering import day_bucket, with_ordinal
+from qalens.operators.ordering import with_ordinal
 from qalens.sources import collection, csv_sheets, pdf
 from qalens.sources.tables import read_table
 
 CORPUS_COLUMNS = ("source_kind", "source_id", "doc_no", "text")
-# Text placed between the documents of one source when they are joined.
-SOURCE_SEPARATORS = {"pdf": "\n", "csv": "\n", "mongo": "\n\n---\n\n"}
 
 
 def pdf_corpus(pages: DataFrame) -> DataFrame:
@@ -39,8 +41,7 @@ def numbered_collection(docs: DataFrame) -> DataFrame:
     """Current documents numbered within their collection, valid or not,
     with ``text`` (null when the body is not a JSON object)."""
     cur = collection.current_documents(docs)
-    numbered = with_ordinal(cur, ["exported_at", "doc_key"], "doc_no", group_cols=["collection"],
-                            bucket=[day_bucket("exported_at")])
+    numbered = with_ordinal(cur, ["exported_at", "doc_key"], "doc_no", group_cols=["collection"])
     return collection.with_fields(numbered).withColumn(
         "text", F.when(F.col("_fields").isNotNull(), collection.rendered_text("_fields"))
     ).drop("_fields")
@@ -127,18 +128,35 @@ def write_validation(checked: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def fingerprints(corpus: DataFrame) -> DataFrame:
-    """Per source: documents, characters and the SHA-256 of its texts in doc order.
+    """Per source: documents, characters and the SHA-256 of its texts in ``doc_no`` order.
 
-    The digest covers each text followed by one newline. A hash of a
-    concatenation is sequential, so each source is one group here.
+    The digest covers each text followed by one newline. It is fed document by
+    document, so a task holds one batch of texts however large a source is.
+    Null texts count as documents without characters and are not in the digest.
     """
-    grouped = corpus.groupBy("source_kind", "source_id").agg(
-        F.count(F.lit(1)).alias("docs"),
-        F.sum(F.length("text")).cast("long").alias("chars"),
-        F.array_sort(F.collect_list(F.struct("doc_no", "text"))).alias("_docs"))
-    joined = F.concat_ws("", F.transform("_docs", lambda d: F.concat(d["text"], F.lit("\n"))))
-    return grouped.select("source_kind", "source_id", "docs", "chars",
-                          F.sha2(joined, 256).alias("fingerprint"))
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, docs, chars, sha = None, 0, 0, None
+        for batch in batches:
+            for *key, text in zip(*(batch.column(c).to_pylist() for c in ("source_kind", "source_id", "text"))):
+                if key != source:
+                    if source:
+                        yield _fingerprint(source, docs, chars, sha)
+                    source, docs, chars, sha = key, 0, 0, hashlib.sha256()
+                docs += 1
+                if text is not None:
+                    chars += len(text)
+                    sha.update(text.encode() + b"\n")
+        if source:
+            yield _fingerprint(source, docs, chars, sha)
+
+    return (corpus.select("source_kind", "source_id", "doc_no", "text")
+            .repartition("source_kind", "source_id").sortWithinPartitions("source_kind", "source_id", "doc_no")
+            .mapInArrow(digest, "source_kind string, source_id string, docs bigint, chars bigint, fingerprint string"))
+
+
+def _fingerprint(source: list[str], docs: int, chars: int, sha) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"source_kind": source[0], "source_id": source[1], "docs": docs,
+                                        "chars": chars, "fingerprint": sha.hexdigest()}])
 
 
 def source_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalens.operators.ordering import running_totals, width_bucket
+from qalens.session import materialize
 
 LINES_PER_RANGE = 1 << 16
 
@@ -113,7 +114,7 @@ def parse_sheets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``file_path, record_no, error`` for header-only sheets and for records
     with more fields than their header.
     """
-    recs = assemble_records(lines).withColumn("_raw", split_fields(F.col("text")))
+    recs = materialize(assemble_records(lines).withColumn("_raw", split_fields(F.col("text"))))
     headers = recs.where(F.col("record_index") == 0).select(
         "file_path", F.transform("_raw", field_name).alias("names"))
     recs = recs.withColumn("values", F.transform("_raw", field_value))
