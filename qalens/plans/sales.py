@@ -8,15 +8,20 @@ as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.functions.dates import coerce_timestamp
 from qalens.functions.numbers import float_text, format_general, nan_to_null
 from qalens.operators import tables as ops
 from qalens.operators.ordering import with_ordinal
+from qalens.session import new_folder, stored
 from qalens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # SQL helpers shared by the reference statements below.
 SQL_WS = (r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
@@ -66,18 +71,22 @@ def prepare_sales_frame(ledger: DataFrame) -> DataFrame:
     )
 
 
-def prepare_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed sales table every table analytic reads."""
-    return prepare_sales_frame(_ledger(spark, folder))
+def prepare_sales_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The typed sales table every table analytic reads, written as a new table at ``out``.
+
+    Logs how many rows it has and how many of their dates do not parse.
+    """
+    sales, counts = write_sales_table(prepare_sales_frame(_ledger(spark, folder)), out or new_folder(spark, "sales"))
+    log.info("sales table: %(rows)d rows, %(unparsed_dates)d without a date that parses", counts)
+    return sales
 
 
-def write_sales_table(sales: DataFrame, path: str) -> dict[str, int]:
-    """Write the typed sales table as Parquet and report rows and unparsed dates."""
-    sales.write.mode("overwrite").parquet(path)
-    written = sales.sparkSession.read.parquet(path)
-    row = written.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count(F.when(F.col("sale_date").isNull(), 1)).alias("bad_dates")).first()
-    return {"rows": int(row["rows"]), "unparsed_dates": int(row["bad_dates"])}
+def write_sales_table(sales: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the typed sales table and count its rows and unparsed dates on the way."""
+    seen = Observation()
+    counted = sales.observe(seen, F.count(F.lit(1)).alias("rows"),
+                            F.count(F.when(F.col("sale_date").isNull(), 1)).alias("unparsed_dates"))
+    return stored(counted, path), seen.get
 
 
 PREPARE_SALES_TABLE_SQL = (

@@ -3,13 +3,11 @@ and bring them to one corpus, its clean lines and its chunks."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qalens.operators import chunking
-from qalens.session import state_path
+from qalens.operators.upserts import bucket_of, path_exists, upsert_buckets
+from qalens.session import materialize, new_folder, stored
 from qalens.sources import collection, corpus, csv_sheets, pdf
 from qalens.sources.tables import read_table
 
@@ -28,26 +26,16 @@ def _docs(spark, folder):
 
 # ---------------------------------------------------------------- CSV sheets
 
-def ingest_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field of every record of every uploaded sheet, parsed from raw lines."""
-    records, _ = csv_sheets.parse_sheets(_lines(spark, folder))
-    return csv_sheets.sheet_fields(records)
-
+def ingest_csv_sheets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every field of every record of every uploaded sheet, parsed from raw lines.
 
-def ingest_csv_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Header-only sheets and records with more fields than their header."""
-    _, errors = csv_sheets.parse_sheets(_lines(spark, folder))
-    return errors
-
-
-def write_csv_sheets(spark: SparkSession, folder: str, out_path: str) -> dict[str, int]:
-    """Write the parsed fields as a table partitioned by nothing but file order,
-    and the parse errors beside it; return their counts."""
+    Writes two tables below ``out``: ``fields``, which is returned, and
+    ``errors`` with header-only sheets and records with more fields than their header.
+    """
+    out = out or new_folder(spark, "sheets")
     records, errors = csv_sheets.parse_sheets(_lines(spark, folder))
-    csv_sheets.sheet_fields(records).write.mode("overwrite").parquet(f"{out_path}/fields")
-    errors.write.mode("overwrite").parquet(f"{out_path}/errors")
-    return {"fields": spark.read.parquet(f"{out_path}/fields").count(),
-            "errors": spark.read.parquet(f"{out_path}/errors").count()}
+    errors.write.parquet(f"{out}/errors")
+    return stored(csv_sheets.sheet_fields(records), f"{out}/fields")
 
 
 def csv_rows_to_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +46,13 @@ def csv_rows_to_text(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- PDF pages
 
-def scan_pdf_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable page texts in file and page order, with failed pages and their reason."""
+def scan_pdf_pages(spark: SparkSession, folder: str, errors: str | None = None) -> DataFrame:
+    """Usable page texts in file and page order, with failed pages and their reason.
+
+    Failed pages are also written to a table of their own, ``errors``.
+    """
     usable, failed = pdf.scan_pages(_pages(spark, folder))
-    return usable.unionByName(failed)
+    return usable.unionByName(stored(failed, errors or new_folder(spark, "failed-pages")))
 
 
 def assemble_pdf_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,16 +62,18 @@ def assemble_pdf_text(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- collection
 
-def scan_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-level fields of every valid exported document, in stored order."""
-    fields, _ = collection.scan_documents(_docs(spark, folder))
-    return fields
+def scan_collection(spark: SparkSession, folder: str, invalid: str | None = None) -> DataFrame:
+    """Top-level fields of every valid exported document, in stored order.
 
-
-def scan_collection_invalid(spark: SparkSession, folder: str) -> DataFrame:
-    """Exported rows whose body is not a JSON object, by doc_key."""
-    _, invalid = collection.scan_documents(_docs(spark, folder))
-    return invalid
+    Rows whose body is not a JSON object are written to the table ``invalid``
+    with their key. An export without any document is an error.
+    """
+    docs = _docs(spark, folder)
+    if docs.isEmpty():
+        raise ValueError(f"the collection export in {folder} has no documents")
+    fields, rejected = collection.scan_documents(docs)
+    rejected.write.parquet(invalid or new_folder(spark, "invalid-documents"))
+    return fields
 
 
 def documents_to_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +81,19 @@ def documents_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return collection.document_text(_docs(spark, folder)).select("doc_key", "exported_at", "text")
 
 
-def merge_collection_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state of the collection: per document the latest export."""
-    return collection.current_documents(_docs(spark, folder))
+def merge_collection_export(spark: SparkSession, folder: str, table: str | None = None,
+                            export_no: int = 0) -> DataFrame:
+    """Current state of the collection: per document the latest export.
+
+    The export is merged into ``table``, of which only the parts with changed
+    documents are written again. Later exports have a higher ``export_no``;
+    one that the table already holds changes nothing.
+    """
+    table = table or new_folder(spark, "collection")
+    latest = collection.current_documents(_docs(spark, folder))
+    upsert_buckets(spark, table, latest.withColumn("bucket", bucket_of("doc_key")), export_no,
+                   collection.merge_documents)
+    return spark.read.parquet(table).select(*latest.columns) if path_exists(spark, table) else latest
 
 
 def load_collection_files(spark: SparkSession, locations: list[tuple[str, str, str]],
@@ -101,7 +104,7 @@ def load_collection_files(spark: SparkSession, locations: list[tuple[str, str, s
     folder among the job states.
     """
     documents, rejected = collection.load_locations(spark, locations)
-    rejected.write.parquet(rejects or state_path(spark, "rejected-documents", uuid.uuid4().hex))
+    rejected.write.parquet(rejects or new_folder(spark, "rejected-documents"))
     return documents
 
 
@@ -117,9 +120,15 @@ def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.load_corpus(spark, folder)
 
 
-def validate_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable and rejected sources, with the reason for each rejection."""
-    return corpus.validate_corpus(spark, folder)
+def validate_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Usable and rejected sources, with the reason for each rejection.
+
+    Writes ``accepted``, the sources to index, and ``quarantine`` below ``out``.
+    """
+    out = out or new_folder(spark, "validation")
+    checked = materialize(corpus.validate_corpus(spark, folder))
+    accepted = stored(checked.where("ok"), f"{out}/accepted")
+    return accepted.unionByName(stored(checked.where("NOT ok"), f"{out}/quarantine"))
 
 
 def source_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,15 +163,6 @@ def cap_chunks(spark: SparkSession, folder: str,
     return chunking.cap_chunks(chunking.chunk_source(corpus.load_corpus(spark, folder)), max_chunks)
 
 
-def source_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunks of every source as retrieval indexes them: per PDF file and per
-    sheet across its records; per collection across documents with ``---``
-    rules between them."""
-    return chunking.chunk_source(corpus.load_corpus(spark, folder))
-
-
-
-
 # Reference statements over tables registered under their own names.
 SCAN_PDF_PAGES_SQL = (
     "SELECT file_path, page_no, text, true AS ok, CAST(NULL AS VARCHAR) AS error FROM pdf_pages "

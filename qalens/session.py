@@ -101,6 +101,17 @@ def finished_once(spark: SparkSession, path: str, make: Callable[[], DataFrame])
     return spark.read.schema(df.schema).parquet(attempt)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and continue from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for the tables of one run of a job, under the shared folder."""
+    return state_path(spark, name, uuid.uuid4().hex)
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and continue from the copy.
 

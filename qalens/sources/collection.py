@@ -104,15 +104,6 @@ def scan_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fields, invalid
 
 
-def require_documents(docs: DataFrame, collections: list[str]) -> None:
-    """Raise when one of the named collections has no document."""
-    present = {r[0] for r in docs.where(F.col("collection").isin(*collections))
-               .select("collection").distinct().collect()}
-    missing = [c for c in collections if c not in present]
-    if missing:
-        raise ValueError(f"collection has no documents: {', '.join(missing)}")
-
-
 def rendered_text(fields_col: str) -> Column:
     """``key=value`` lines, one per top-level field in stored order."""
     lines = F.transform(fields_col, lambda f: F.concat(f["key"], F.lit("="), _value_text(f)))
@@ -141,6 +132,15 @@ def current_documents(docs: DataFrame) -> DataFrame:
     ).select("doc_key", "_latest.collection", "_latest.body", "_latest.exported_at", "versions")
 
 
+def merge_documents(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Current documents (with their ``bucket``) after ``updates``, the latest export of each winning."""
+    both = updates if current is None else current.unionByName(updates)
+    return both.groupBy("doc_key", "bucket").agg(
+        F.max_by(F.struct("collection", "body", "exported_at"), "exported_at").alias("_l"),
+        F.sum("versions").alias("versions")).select(
+        "doc_key", "_l.collection", "_l.body", "_l.exported_at", "versions", "bucket")
+
+
 def clamp_limit(n: int) -> int:
     """Document limits are clamped to 1..50,000."""
     return max(1, min(int(n), MAX_DOC_LIMIT))

@@ -121,12 +121,6 @@ def validate_corpus(spark: SparkSession, folder: str) -> DataFrame:
                       read_table(spark, folder, "collection_docs"))
 
 
-def write_validation(checked: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rejected sources to a quarantine table; return the accepted ones."""
-    checked.where(~F.col("ok")).write.mode("overwrite").parquet(quarantine_path)
-    return checked.where(F.col("ok"))
-
-
 def fingerprints(corpus: DataFrame) -> DataFrame:
     """Per source: documents, characters and the SHA-256 of its texts in ``doc_no`` order.
 

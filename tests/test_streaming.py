@@ -42,13 +42,14 @@ def test_collection_changes_in_batches(spark, small_dir):
 
 def test_replayed_batch_changes_nothing(spark, small_dir):
     from pyspark.sql import functions as F
-    from qalens.sources.collection import current_documents
+    from qalens.operators.upserts import bucket_of, upsert_buckets
+    from qalens.sources.collection import current_documents, merge_documents
 
     table = tempfile.mkdtemp(prefix="qalens-upsert-") + "/t"
     docs = spark.read.parquet(os.path.join(small_dir, "collection_docs.parquet"))
-    latest = current_documents(docs).withColumn("bucket", jobs._bucket("doc_key"))
-    jobs.upsert_buckets(spark, table, latest, 0, jobs._merge_documents)
-    jobs.upsert_buckets(spark, table, latest, 0, jobs._merge_documents)
+    latest = current_documents(docs).withColumn("bucket", bucket_of("doc_key"))
+    upsert_buckets(spark, table, latest, 0, merge_documents)
+    upsert_buckets(spark, table, latest, 0, merge_documents)
     got = spark.read.parquet(table)
     exp = current_documents(docs)
     assert _rows(got, ["doc_key", "versions"]) == _rows(exp, ["doc_key", "versions"])
