@@ -79,7 +79,7 @@ def write_archives(records: DataFrame, folder: str, date: str = DATE,
         yield from out.finished()
 
     done = staged(map_texts(
-        rows.repartitionByRange(shards, "shard")
+        rows.repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "record_id", "digest", F.isnotnull("payload"), "url"), write, MANIFEST), "finished")
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
