@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from qalens.functions.dates import coerce_timestamp
 from qalens.functions.numbers import nan_to_null
 from qalens.functions.text import WHITESPACE_CLASS
+from qalens.plans.sales import PREPARE_SALES_TABLE_SQL
 from qalens.sources.tables import read_table
 
 MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september",
@@ -75,3 +76,50 @@ def answer_period_questions(spark: SparkSession, folder: str) -> DataFrame:
         "question_id", "period", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("total", F.lit(0.0)).alias("total_sales"),
         F.try_divide("total", "valued").alias("average_sales"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month, category and region of the store, in every combination and with all subtotals.
+
+    ``level`` names the columns that a row is for; the others hold ``all``. A
+    sales row without a value for one of them is missing at that level only.
+    Subtotals are made from the totals of the finest level, so the sales
+    export itself is grouped once.
+    """
+    by = ["month", "category", "region"]
+    regions = read_table(spark, folder, "stores").groupBy("store").agg(F.min_by("region", "store_id").alias("region"))
+    finest = (read_table(spark, folder, "ledger")
+              .groupBy(F.date_format(coerce_timestamp("date"), "yyyy-MM").alias("month"), "category", "store")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(nan_to_null("sales")).alias("sales"))
+              .join(regions, "store", "left"))
+    sums = [F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total_sales")]
+    used = {c: F.grouping(c) == 0 for c in by}
+    level = F.concat_ws("+", *[F.when(used[c], c) for c in by]).alias("level")
+    parts = finest.cube(*by).agg(level, *sums, *[used[c].alias(f"by_{c}") for c in by]).where("level <> ''")
+    for c in by:
+        parts = parts.where(F.col(c).isNotNull() | ~F.col(f"by_{c}"))
+    columns = ["level", *by, "rows", "total_sales"]
+    parts = parts.withColumns({c: F.when(F.col(f"by_{c}"), F.col(c)).otherwise("all") for c in by}).select(columns)
+    # Of no sales at all there is a total, too.
+    return parts.union(finest.agg(*sums).select(F.lit("total"), *[F.lit("all")] * 3, "rows", "total_sales"))
+
+
+SALES_CUBE_SQL = f"""
+WITH named AS (
+  SELECT store, region FROM stores QUALIFY row_number() OVER (PARTITION BY store ORDER BY store_id) = 1
+), sold AS (
+  SELECT strftime(sale_date, '%Y-%m') AS month, category, region, sales
+  FROM ({PREPARE_SALES_TABLE_SQL}) LEFT JOIN named USING (store)
+)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(sold.month) = 0 THEN 'month' END,
+                                 CASE WHEN grouping(sold.category) = 0 THEN 'category' END,
+                                 CASE WHEN grouping(sold.region) = 0 THEN 'region' END), ''), 'total') AS level,
+       CASE WHEN grouping(sold.month) = 0 THEN sold.month ELSE 'all' END AS month,
+       CASE WHEN grouping(sold.category) = 0 THEN sold.category ELSE 'all' END AS category,
+       CASE WHEN grouping(sold.region) = 0 THEN sold.region ELSE 'all' END AS region,
+       count(*) AS rows, coalesce(sum(sales), 0.0) AS total_sales
+FROM sold GROUP BY CUBE (sold.month, sold.category, sold.region)
+HAVING (grouping(sold.month) = 1 OR sold.month IS NOT NULL)
+   AND (grouping(sold.category) = 1 OR sold.category IS NOT NULL)
+   AND (grouping(sold.region) = 1 OR sold.region IS NOT NULL)
+"""

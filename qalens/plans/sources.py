@@ -96,6 +96,11 @@ def merge_collection_export(spark: SparkSession, folder: str, table: str | None
     return spark.read.parquet(table).select(*latest.columns) if path_exists(spark, table) else latest
 
 
+def document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each new export of a collection document changed, to trace answers from outdated text."""
+    return collection.field_changes(_docs(spark, folder))
+
+
 def load_collection_files(spark: SparkSession, locations: list[tuple[str, str, str]],
                           rejects: str | None = None) -> DataFrame:
     """Every document of the collections stored at ``locations`` (name, location, format) as text.

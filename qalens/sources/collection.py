@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.operators.ordering import with_ordinal
@@ -132,6 +132,25 @@ def current_documents(docs: DataFrame) -> DataFrame:
     ).select("doc_key", "_latest.collection", "_latest.body", "_latest.exported_at", "versions")
 
 
+def field_changes(docs: DataFrame) -> DataFrame:
+    """The top-level fields that each export of a document changed, with old and new JSON value.
+
+    Copies count once, and bodies that are not a JSON object are passed over.
+    A field that one of the two bodies lacks has a null value there.
+    """
+    exports = with_fields(docs.select("doc_key", "exported_at", "body").dropDuplicates(["doc_key", "exported_at"])) \
+        .where("_fields IS NOT NULL").select("doc_key", "exported_at", F.map_from_entries(
+            F.transform("_fields", lambda f: F.struct(f["key"], _value_json(f)))).alias("new"))
+    before = Window.partitionBy("doc_key").orderBy("exported_at")
+    pairs = exports.select("*", F.lag("exported_at").over(before).alias("previous_at"),
+                           F.lag("new").over(before).alias("old")).where("previous_at IS NOT NULL")
+    return pairs.select("*", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("field_name")) \
+        .select("doc_key", "exported_at", "previous_at", "field_name",
+                F.try_element_at("old", F.col("field_name")).alias("old_value"),
+                F.try_element_at("new", F.col("field_name")).alias("new_value")) \
+        .where("NOT old_value <=> new_value")
+
+
 def merge_documents(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Current documents (with their ``bucket``) after ``updates``, the latest export of each winning."""
     both = updates if current is None else current.unionByName(updates)

@@ -12,6 +12,7 @@ from qalens.operators.tables import number_points
 from qalens.plans import breakdowns, products, sources
 from qalens.plans.sales import PREPARE_SALES_TABLE_SQL
 from qalens.sources import pdf
+from qalens.sources.collection import field_changes
 from qalens.streaming import jobs
 from tests.oracle import assert_same
 from tests.test_streaming import _split
@@ -22,6 +23,23 @@ def test_sales_by_store(spark, medium_dir):
                 breakdowns.ANSWER_SALES_QUESTIONS_BY_STORE_SQL)
 
 
+def test_sales_cube(spark, medium_dir, tmp_path):
+    assert_same(breakdowns.sales_cube(spark, medium_dir), medium_dir, breakdowns.SALES_CUBE_SQL)
+    for table in ("ledger", "stores"):
+        spark.read.parquet(f"{medium_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert [tuple(r) for r in breakdowns.sales_cube(spark, str(tmp_path)).collect()] == [
+        ("total", "all", "all", "all", 0, 0.0)]
+
+
+def test_changed_fields(spark):
+    exports = [("k", 1, '{"a": 1, "b": "x", "c": null}'), ("k", 1, '{"a": 1, "b": "x", "c": null}'), ("k", 2, '{"a": '),
+               ("k", 3, '{"b": "x", "a": 1.0, "d": 1, "d": [2]}'), ("k", 4, '{"a": 1.0, "d": [2], "b": "x"}'),
+               ("other", 1, "{}")]
+    docs = spark.createDataFrame(exports, "doc_key string, exported_at int, body string")
+    assert sorted(map(tuple, field_changes(docs).collect())) == [
+        ("k", 3, 1, "a", "1", "1.0"), ("k", 3, 1, "c", "null", None), ("k", 3, 1, "d", None, "[2]")]
+
+
 @pytest.mark.parametrize("question,period", [
     ("Total sales on 2025-03-09 or in May?", "2025-03-09"),
     ("total revenue IN\tMarch  2025", "2025-03"),
