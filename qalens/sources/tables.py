@@ -6,10 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Raw inputs of the question-answering service.
-SERVICE_TABLES = ("stores", "ledger", "catalog", "collection_docs", "pdf_pages",
-                  "csv_lines", "questions")
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, stored as ``<folder>/<name>.parquet``."""
