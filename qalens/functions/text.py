@@ -35,14 +35,6 @@ def clean_line_array(text: Column) -> Column:
                     lambda s: s != F.lit(""))
 
 
-def ascii_tokens(col: Column, min_len: int = 1) -> Column:
-    """Maximal runs of ASCII letters and digits of the lower-cased text."""
-    tokens = F.regexp_extract_all(F.lower(col), F.lit("([a-z0-9]+)"), 1)
-    if min_len > 1:
-        tokens = F.filter(tokens, lambda t: F.length(t) >= min_len)
-    return tokens
-
-
 def sha256_hex(col: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 bytes of a string."""
     return F.sha2(col, 256)
