@@ -74,6 +74,11 @@ def _file_system(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, found = _file_system(spark, path)
+    return files.getFileStatus(found).isDirectory()
+
+
 def input_state(spark: SparkSession, paths: Iterable[str], *more: str) -> str:
     """A key for some files as they are now (paths, sizes, change times) and for ``more``."""
     parts = list(more)
@@ -84,17 +89,28 @@ def input_state(spark: SparkSession, paths: Iterable[str], *more: str) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
+def _finished(spark: SparkSession, path: str) -> str | None:
+    """The first attempt below ``path`` that Spark has marked complete."""
+    files, found = _file_system(spark, path)
+    attempts = sorted(x.getPath().toString() for x in files.listStatus(found)) if files.exists(found) else []
+    return next((x for x in attempts if files.exists(_file_system(spark, f"{x}/_SUCCESS")[1])), None)
+
+
+def finished_attempts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The finished tables of ``finished_once`` in the folders below ``path``, by the folders' names."""
+    files, found = _file_system(spark, path)
+    names = [x.getPath().getName() for x in files.listStatus(found)] if files.exists(found) else []
+    return {name: done for name in names if (done := _finished(spark, f"{path}/{name}"))}
+
+
 def finished_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The finished table below ``path``, or what ``make`` gives, written there first.
 
     Each attempt writes a folder of its own and counts once Spark has marked
     it complete, so a job that was stopped is done again and nothing is removed.
     """
-    files, found = _file_system(spark, path)
-    if files.exists(found):
-        for attempt in sorted(x.getPath().toString() for x in files.listStatus(found)):
-            if files.exists(_file_system(spark, f"{attempt}/_SUCCESS")[1]):
-                return spark.read.parquet(attempt)
+    if done := _finished(spark, path):
+        return spark.read.parquet(done)
     df = make()
     attempt = os.path.join(path, uuid.uuid4().hex)
     df.write.parquet(attempt)

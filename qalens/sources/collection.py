@@ -151,13 +151,17 @@ def field_changes(docs: DataFrame) -> DataFrame:
         .where("NOT old_value <=> new_value")
 
 
-def merge_documents(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Current documents (with their ``bucket``) after ``updates``, the latest export of each winning."""
-    both = updates if current is None else current.unionByName(updates)
-    return both.groupBy("doc_key", "bucket").agg(
+def latest_documents(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per document from rows of ``current_documents``: the latest export, and all versions."""
+    return rows.groupBy("doc_key", *more_keys).agg(
         F.max_by(F.struct("collection", "body", "exported_at"), "exported_at").alias("_l"),
         F.sum("versions").alias("versions")).select(
-        "doc_key", "_l.collection", "_l.body", "_l.exported_at", "versions", "bucket")
+        "doc_key", "_l.collection", "_l.body", "_l.exported_at", "versions", *more_keys)
+
+
+def merge_documents(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Current documents (with their ``bucket``) after ``updates``, the latest export of each winning."""
+    return latest_documents(updates if current is None else current.unionByName(updates), "bucket")
 
 
 def clamp_limit(n: int) -> int:

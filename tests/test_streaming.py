@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 
+from qalens.operators import batches
 from qalens.plans import indexing, questions, sources
 from qalens.streaming import jobs
 
@@ -83,3 +84,27 @@ def test_question_routing_in_batches(spark, small_dir):
     keep = "route <> 'total'"
     assert _rows(got.where(keep), ["question_id", "answer"]) == \
         _rows(exp.where(keep), ["question_id", "answer"])
+
+
+def test_streams_go_on_where_they_stopped(spark, scratch, monkeypatch):
+    """Pages are made up for this test; batches are merged while they arrive."""
+    monkeypatch.setattr(batches, "MERGE_AFTER", 2)
+    schema = "file_path string, page_no int, text string, extract_error string"
+
+    def after(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/pdf_pages.parquet")
+        return _rows(jobs.stream_pdf_indexing(spark, scratch), ["source_id", "chunk_no", "text"])
+
+    assert after(("a", 2, "two", None), ("b", 1, "only", None)) == [("a", 0, "two"), ("b", 0, "only")]
+    assert after(("a", 1, "one", None)) == [("a", 0, "one\ntwo"), ("b", 0, "only")]
+    assert after(("b", 1, None, "unreadable"), ("a", 2, "new", None)) == [("a", 0, "one\nnew")]
+    assert after(("c", 1, None, "unreadable")) == [("a", 0, "one\nnew")]
+
+
+def test_a_batch_counts_once(spark, scratch):
+    table = batches.BatchTable(spark, f"{scratch}/t", "k int, v int", lambda rows: batches.newest(rows, "k"))
+    assert table.read().count() == 0
+    for batch, rows in enumerate([[(1, 1), (1, 2), (2, 1)], [(1, 3)]]):
+        for again in (rows, [(9, 9)]):
+            table.add(batch, lambda: spark.createDataFrame(again, "k int, v int"))
+    assert _rows(table.read(), ["k", "v"]) == [(1, 3), (2, 1)]
