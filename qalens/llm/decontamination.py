@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from heapq import heapify, heappop, heappush
+from itertools import groupby
 from string import punctuation
 
 import numpy as np
@@ -20,6 +22,8 @@ LEAST_MATCH = 4
 COVERAGE = 0.6
 BLOCK_BYTES = 32 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
+MODULUS = (1 << 61) - 1
+FACTOR = 1_000_003
 
 
 def normal_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -73,36 +77,68 @@ def item_index(folder: str, block: int, least: int) -> ItemIndex:
     return ItemIndex(ds.dataset(path, filesystem=store, format="parquet").to_table(), least)
 
 
+def _free_runs(words: list[int], used: list[bool], size: int) -> Iterator[tuple[int, int]]:
+    """Place and running Karp-Rabin hash of every run of ``size`` unmarked words."""
+    leaving, value, length = pow(FACTOR, size, MODULUS), 0, 0
+    for i, word in enumerate(words):
+        if used[i]:
+            value = length = 0
+            continue
+        value, length = (value * FACTOR + word + 1) % MODULUS, length + 1
+        if length > size:
+            value = (value - (words[i - size] + 1) * leaving) % MODULUS
+        if length >= size:
+            yield i - size + 1, value
+
+
+def _free_matches(text: list[int], item: list[int], used_text: list[bool], used_item: list[bool],
+                  size: int) -> Iterator[tuple[int, int, int]]:
+    """Negative length and places of all matches of ``size`` or more unmarked words, each at its full extent."""
+    places = defaultdict(list)
+    for j, value in _free_runs(item, used_item, size):
+        places[value].append(j)
+
+    def same(i: int, j: int) -> bool:
+        return text[i] == item[j] and not used_text[i] and not used_item[j]
+
+    for i, value in _free_runs(text, used_text, size) if places else ():
+        for j in places.get(value, ()):
+            if i and j and same(i - 1, j - 1):
+                continue  # part of a match that began before
+            n = 0
+            while i + n < len(text) and j + n < len(item) and same(i + n, j + n):
+                n += 1
+            if n >= size:
+                yield -n, i, j
+
+
 def tile(text: list[int], item: list[int], least: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: place in the text, place in the item and length of each tile.
 
-    Each round hashes the unmarked runs of ``least`` words of the item, finds
-    them in the text, lengthens each match to its full extent and marks the
-    longest ones that do not overlap. Rounds end when no match is left.
+    The longest match whose words are unmarked becomes a tile, until none of
+    ``least`` words is left. Matches are searched by running hashes of a
+    length that falls from the whole item to ``least``; of a match that a
+    tile has cut, the free parts stay in the search. Negative words match none.
     """
-    used_text, used_item, tiles = [False] * len(text), [False] * len(item), []
+    used_text, used_item, tiles = [w < 0 for w in text], [w < 0 for w in item], []
+    size = max(least, min(len(text), len(item)))
     while True:
-        places = defaultdict(list)
-        for j in range(len(item) - least + 1):
-            if not any(used_item[j:j + least]):
-                places[tuple(item[j:j + least])].append(j)
-        longest, matches = least, []
-        for i in range(len(text) - least + 1):
-            for j in places.get(tuple(text[i:i + least]), ()):
-                n = 0
-                while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] \
-                        and text[i + n] >= 0 and not used_text[i + n] and not used_item[j + n]:
-                    n += 1
-                if n > longest:
-                    longest, matches = n, []
-                if n == longest:
-                    matches.append((i, j))
-        if not matches:
+        matches = list(_free_matches(text, item, used_text, used_item, size))
+        heapify(matches)
+        while matches:
+            n, i, j = heappop(matches)
+            free = [not used_text[i + k] and not used_item[j + k] for k in range(-n)]
+            if all(free):
+                used_text[i:i - n] = used_item[j:j - n] = free
+                tiles.append((i, j, -n))
+                continue
+            for is_free, part in groupby(range(-n), free.__getitem__):
+                part = list(part)
+                if is_free and len(part) >= size:
+                    heappush(matches, (-len(part), i + part[0], j + part[0]))
+        if size == least:
             return tiles
-        for i, j in matches:
-            if not any(used_text[i:i + longest]) and not any(used_item[j:j + longest]):
-                used_text[i:i + longest] = used_item[j:j + longest] = [True] * longest
-                tiles.append((i, j, longest))
+        size = max(least, size // 2)
 
 
 def _found(part: pa.RecordBatch, index: ItemIndex, least: int, coverage: float) -> list[tuple]:

@@ -15,6 +15,35 @@ def test_tiles_take_the_longest_first():
     assert dc.tile([-1, -1], [-1, -1], 2) == []
 
 
+def plain_tiles(text, item, least):
+    """The longest unmarked match first, found by comparing all places."""
+    text, item, tiles = list(text), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] is not None:
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = best
+        if -n < least:
+            return tiles
+        tiles.append((i, j, -n))
+        text[i:i - n] = item[j:j - n] = [None] * -n
+
+
+def test_tiles_agree_with_plain_search():
+    rng = random.Random(8)
+    for _ in range(400):
+        letters = rng.choice([2, 3, 8])
+        text, item = ([rng.randrange(letters) for _ in range(rng.randrange(size))] for size in (40, 25))
+        if rng.random() < 0.5:
+            text[5:5] = item[len(item) // 2:] + item[:len(item) // 2]
+        least = rng.choice([2, 3, 4])
+        assert dc.tile(text, item, least) == plain_tiles(text, item, least)
+
+
 def test_finds_the_documents_that_hold_an_item(spark, medium_dir):
     docs, items = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     found = {(r.doc_id, r.item_id) for r in dc.contaminated(docs, items).collect()}
