@@ -148,14 +148,16 @@ def _spans(words: np.ndarray, template: list[int], coverage: float, marks: list[
     wanted, end = Counter(template), -1
     hits = np.concatenate([[0], np.cumsum(np.isin(words, template))])
     starts = np.arange(0, len(words), step)
-    stops = np.minimum(starts + size + step, len(words))
+    # A stretch of one and a half templates lies whole in one of these windows, wherever it begins.
+    stops = np.minimum(starts + size + 2 * step, len(words))
     likely = (hits[stops] - hits[starts]) / size >= coverage
     best = None
     for start, stop in zip(starts[likely].tolist(), stops[likely].tolist()):
         part = words[start:stop].tolist()
         if (wanted & Counter(part)).total() / size < coverage:
             continue
-        pairs = align(part, template)
+        # The shorter window goes first, as it rarely reaches into the next notice.
+        pairs = max(align(part[:size + step], template), align(part, template), key=len)
         share = len(pairs) / size
         if share < coverage:
             continue
@@ -182,7 +184,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
     Words are compared in lower case without the signs around them, and
     places count such words. A notice is found where the alignment covers
     the given share of its template's words, anywhere in the text and as
-    often as it occurs. By default these are the usual notices, headers and
+    often as it occurs, with up to half as many other words among them. By default these are the usual notices, headers and
     full texts, which also have to show the name and version of their licence;
     of overlapping finds of one licence the longest counts. Null and empty texts have none; repeated rows are
     each searched, and templates without words are never found.

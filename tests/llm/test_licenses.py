@@ -53,3 +53,12 @@ def test_notices_with_exactly_the_stated_coverage(spark):
                                      "doc_id bigint, text string")
         found = licenses.find_licenses(docs, {"made up": " ".join(words[:size])}, coverage).collect()
         assert [r.doc_id for r in found] == [enough]
+
+
+def test_inserted_words_at_every_place(spark):
+    """Words put into a notice never hide it, wherever it begins."""
+    words = licenses.NOTICES["GPL-3.0"].split()
+    mixed = " ".join([*words[:5], *"as far as our lawyers know".split(), *words[5:]])
+    docs = spark.createDataFrame([(n, "noise " * n + mixed + " noise" * 9) for n in range(30)], "doc_id bigint, text string")
+    found = licenses.find_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license, r.first_word, r.coverage) for r in found) == [(n, "GPL-3.0", n, 1.0) for n in range(30)]
