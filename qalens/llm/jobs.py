@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from qalens.llm import (classifier, collocations, decontamination, language, licenses, packing, personal_data,
                         quality, search, simhash, token_totals, urls, warc)
 from qalens.llm.common import work_folder
+from qalens.session import checkpoint_dir, input_state
 from qalens.sources.tables import read_table
 
 
@@ -46,11 +48,15 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one batch of all documents."""
+    """Documents and tokens by source, language and tokenizer.
+
+    The totals of a table are kept: a later call counts what has changed since.
+    """
     path = tokenizer or word_tokenizer()
-    totals = token_totals.TokenTotals(spark, work_folder(spark, "token-totals"))
-    counts = token_totals.count_tokens(read_table(spark, folder, "documents"), path, os.path.basename(path))
-    totals.commit(folder, token_totals.signed_changes(added=counts))
+    table = os.path.join(folder, "documents.parquet")
+    kept = hashlib.sha256(f"{table}\n{path}".encode()).hexdigest()[:32]
+    totals = token_totals.TokenTotals(spark, os.path.join(checkpoint_dir(spark), "token-totals", kept))
+    totals.follow(input_state(spark, [table]), read_table(spark, folder, "documents"), path, os.path.basename(path))
     return totals.read()
 
 
