@@ -27,6 +27,9 @@ LEAST = 100
 BITS = 1 << 26
 SLICE_BYTES = 2 << 20
 RANK_PARTS = 64
+#: Counters that a task keeps to merge before it passes them on, and stripes that it passes on at once.
+HELD_COUNTERS = 500_000
+STRIPE_ROWS = 10_000
 #: Decimals, as the products can exceed 64 bits.
 SCORE = ("(CAST(1000 * a AS DECIMAL(19, 0)) * CAST(n AS DECIMAL(18, 0)))"
          " DIV (CAST(l AS DECIMAL(18, 0)) * CAST(r AS DECIMAL(18, 0)))")
@@ -138,30 +141,52 @@ def _bit_set(hashes: DataFrame) -> np.ndarray:
 def _merged_stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Stripes of all texts for phrases whose hash is ``frequent``, merged item by item.
 
-    A row without ``next`` has the number of all words of its language.
+    Each task merges its own stripes first. A row without ``next`` has the
+    number of all words of its language.
     """
     bits = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for lang, words in _texts_by_language(batches):
-            yield _rows(lang, 0, [""], [0, 1], [None], [len(words.ids)])
+            held.append(_counters(lang, 0, [""], [0, 1], [None], [len(words.ids)]))
             for length in range(1, LONGEST + 1):
                 starts = words.starts(length)
                 starts = starts[_held(bits.value, words.hashed(starts, length))]
-                yield _rows(lang, length, *words.stripes(starts, length))
+                held.append(_counters(lang, length, *words.stripes(starts, length)))
+            rows += sum(x.num_rows for x in held[-LONGEST - 1:])
+            if rows > HELD_COUNTERS:
+                held = [_merged(held)]
+                rows = held[0].num_rows
+                if rows > HELD_COUNTERS // 2:
+                    yield from _stripes(held[0])
+                    held, rows = [], 0
+        if held:
+            yield from _stripes(_merged(held))
 
     counters = F.inline(F.arrays_zip("next", "n"))
     return map_texts(texts, each, STRIPES).select("lang", "words", "prefix", counters) \
         .groupBy("lang", "words", "prefix", "next").agg(F.sum("n").alias("n"))
 
 
-def _rows(lang: str, length: int, prefixes: list, begins: list, following: list, counts: list) -> pa.RecordBatch:
-    begins = pa.array(begins, pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(prefixes), pa.string()), pa.array([length] * len(prefixes), pa.int32()),
-         pa.array(prefixes, pa.string()), pa.ListArray.from_arrays(begins, pa.array(following, pa.string())),
-         pa.ListArray.from_arrays(begins, pa.array(counts, pa.int64()))],
-        names=["lang", "words", "prefix", "next", "n"])
+def _counters(lang: str, length: int, prefixes: list, begins: list, following: list, counts: list) -> pa.Table:
+    """One row for each prefix and word that follows it."""
+    owner = np.repeat(np.arange(len(prefixes)), np.diff(begins)[:len(prefixes)])
+    return pa.table({"lang": pa.array([lang] * len(owner), pa.string()), "words": pa.array([length] * len(owner), pa.int32()),
+                     "prefix": pa.array(prefixes, pa.string()).take(pa.array(owner)),
+                     "next": pa.array(following, pa.string()), "n": pa.array(counts, pa.int64())})
+
+
+def _merged(counters: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "words", "prefix", "next"]
+    return pa.concat_tables(counters).group_by(keys).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+
+def _stripes(counters: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row for each prefix."""
+    keys = ["lang", "words", "prefix"]
+    lists = counters.group_by(keys, use_threads=False).aggregate([("next", "list"), ("n", "list")])
+    yield from lists.select([*keys, "next_list", "n_list"]).rename_columns([*keys, "next", "n"]).to_batches(STRIPE_ROWS)
 
 
 def count_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
