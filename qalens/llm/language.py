@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from qalens.llm.common import map_texts, text_slices
 
 DIMENSIONS = 1024
-PER_LANGUAGE = 4000
 UNKNOWN = "und"
 BLOCK_GRAMS = 1024
 SLICE_TEXTS, SLICE_BYTES = 256, 1 << 20
 RANKED_GRAMS = 1 << 21
 
-#: Labelled texts per language that show how scores follow length, and the
-#: lengths in characters at which they are scored.
-SCORED_TEXTS = 500
+#: The lengths in characters at which labelled texts are scored, to show how
+#: scores follow length, and the decimals of a score that are told apart.
 LENGTHS = [1 << k for k in range(3, 13)]
+SCORE_DECIMALS = 4
 #: A text may score this share of what all but a twentieth of the labelled
 #: texts of its length reach, as its subject can be new to the profiles.
 NEAR = 0.4
@@ -89,28 +88,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
-def _chosen(labelled: DataFrame, per_language: int) -> DataFrame | None:
-    """About ``per_language`` texts of each language by a hash of their id, or None if none has a language."""
-    labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return None
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items()
-                            for x in (lang, min(1.0, per_language / n))))
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
-
-
-def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dict[str, list[float]]:
+def learn_profiles(labelled: DataFrame) -> dict[str, list[float]]:
     """A prototype per language: the bundle of its texts, each with equal weight.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``; null languages are left
-    out. About ``per_language`` texts of each language are used, chosen by a
-    hash of their id. The result has one vector per language.
+    ``labelled`` has ``text`` and ``lang``; null languages are left out. The
+    result has one vector per language.
     """
-    chosen = _chosen(labelled, per_language)
-    if chosen is None:
-        return {}
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for part in text_slices(batches, limit=SLICE_BYTES, rows=SLICE_TEXTS):
@@ -123,7 +106,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> dic
                 [pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)],
                 names=["lang", "place", "value"])
 
-    summed = (map_texts(chosen, each, "lang string, place int, value double")
+    summed = (map_texts(labelled.where("lang IS NOT NULL").select("text", "lang"), each, "lang string, place int, value double")
               .groupBy("lang", "place").agg(F.sum("value").alias("value"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("v")))
     return {r["lang"]: [x["value"] for x in r["v"]] for r in summed.collect()}
@@ -136,12 +119,11 @@ def _prototypes(profiles: dict[str, list[float]]) -> np.ndarray:
 def learn_limits(labelled: DataFrame, profiles: dict[str, list[float]]) -> list[tuple[float, float]]:
     """The lowest score of a text in a known language, by the binary logarithm of its letters.
 
-    Short texts score low in their own language too, so labelled texts are
+    Short texts score low in their own language too, so all labelled texts are
     scored at several lengths. The result is sorted and has a few entries; it
     is empty without profiles or labelled texts.
     """
-    chosen = _chosen(labelled, SCORED_TEXTS) if profiles else None
-    if chosen is None:
+    if not profiles:
         return []
     prototypes = _prototypes(profiles)
 
@@ -152,12 +134,13 @@ def learn_limits(labelled: DataFrame, profiles: dict[str, list[float]]) -> list[
                 vectors, letters = bundles([t[:length] for t in texts])
                 scores = (_unit(vectors) @ prototypes.T).max(axis=1)[letters > 0]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.rint(np.log2(letters[letters > 0]))), pa.array(scores.astype(np.float64))],
+                    [pa.array(np.rint(np.log2(letters[letters > 0]))),
+                     pa.array(scores.astype(np.float64).round(SCORE_DECIMALS))],
                     names=["size", "score"])
 
-    found = map_texts(chosen.select(F.substring("text", 1, LENGTHS[-1]).alias("text")), each,
-                      "size double, score double")
-    lowest = found.groupBy("size").agg(F.percentile("score", F.lit(0.05)).alias("score")).collect()
+    cut = labelled.where("lang IS NOT NULL").select(F.substring("text", 1, LENGTHS[-1]).alias("text"))
+    found = map_texts(cut, each, "size double, score double").groupBy("size", "score").count()
+    lowest = found.groupBy("size").agg(F.percentile("score", F.lit(0.05), F.col("count")).alias("score")).collect()
     return sorted((r["size"], NEAR * r["score"]) for r in lowest)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from qalens.llm import language
@@ -45,3 +46,14 @@ def test_languages_without_a_profile_are_rejected(spark, medium_dir):
     kept = {r.doc_id for r in language.keep_known(docs.union(added), language.learn_profiles(docs)).collect()}
     assert {i for i in kept if i < 0} == {-5, -6, -7}
     assert len(kept) - 3 >= 0.99 * docs.where("text rlike '[a-z]'").count()
+
+
+def test_every_labelled_text_counts(spark):
+    """The words are random letters, made up for this test."""
+    rng = np.random.default_rng(1)
+    texts = ["".join(rng.choice(list("abcdefgh "), 60)) for _ in range(4500)]
+    first, second = (spark.createDataFrame([(shift + i, t, "xx") for i, t in enumerate(texts)],
+                                           "doc_id bigint, text string, lang string") for shift in (0, 1_000_000))
+    profiles = language.learn_profiles(first)
+    assert np.allclose(profiles["xx"], language.learn_profiles(second)["xx"])
+    assert language.learn_limits(first, profiles) == language.learn_limits(second, profiles)
