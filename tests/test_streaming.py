@@ -74,6 +74,24 @@ def test_sales_totals_in_batches(spark, small_dir):
     assert got == exp
 
 
+def test_sales_batches_store_only_their_own_totals(spark, scratch):
+    """Ledger rows are made up for this test."""
+    schema = "product string, date string, sales double, loaded_at timestamp_ntz"
+
+    def after(*rows):
+        rows = spark.createDataFrame([(*r, None) for r in rows], schema)
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/ledger.parquet")
+        return [_rows(job(spark, scratch, f"{scratch}/{job.__name__}"), cols) for job, cols in (
+            (jobs.stream_sales_totals, ["product", "rows", "total_sales"]),
+            (jobs.stream_sales_totals_by_day, ["product", "rows", "total_sales"]))]
+
+    assert after(("a", "2024-01-05", 1.0), ("b", "2024-01-05", None)) == [[("a", 1, 1.0), ("b", 1, 0.0)], [("a", 1, 1.0)]]
+    assert after(("a", "01/05/2024", 2.0), ("c", "n/a", 4.0)) == [
+        [("a", 2, 3.0), ("b", 1, 0.0), ("c", 1, 4.0)], [("a", 2, 3.0)]]
+    stored = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/stream_sales_totals/table")
+    assert _rows(stored, ["product"]) == [("a",), ("a",), ("b",), ("c",)]
+
+
 def test_question_routing_in_batches(spark, small_dir):
     folder = _split(small_dir, "questions", 3)
     os.symlink(os.path.join(small_dir, "ledger.parquet"), os.path.join(folder, "ledger.parquet"))
