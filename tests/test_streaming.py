@@ -119,6 +119,15 @@ def test_streams_go_on_where_they_stopped(spark, scratch, monkeypatch):
     assert after(("c", 1, None, "unreadable")) == [("a", 0, "one\nnew")]
 
 
+def test_waiting_pages_come_in_one_batch(spark, scratch):
+    """Pages are made up for this test."""
+    rows = [(f"f{i}", 1, f"text {i}", None) for i in range(6)]
+    spark.createDataFrame(rows, jobs.PAGES).repartition(6).write.parquet(f"{scratch}/pdf_pages.parquet")
+    got = jobs.stream_pdf_indexing(spark, scratch, f"{scratch}/out")
+    assert _rows(got, ["source_id", "text"]) == [(f, text) for f, _, text, _ in rows]
+    assert os.listdir(f"{scratch}/out/index/added") == ["0"]
+
+
 def test_a_batch_counts_once(spark, scratch):
     table = batches.BatchTable(spark, f"{scratch}/t", "k int, v int", lambda rows: batches.newest(rows, "k"))
     assert table.read().count() == 0
@@ -126,3 +135,4 @@ def test_a_batch_counts_once(spark, scratch):
         for again in (rows, [(9, 9)]):
             table.add(batch, lambda: spark.createDataFrame(again, "k int, v int"))
     assert _rows(table.read(), ["k", "v"]) == [(1, 3), (2, 1)]
+    assert _rows(table.read(spark.createDataFrame([(2,)], "k int")), ["k", "v"]) == [(2, 1)]
