@@ -6,6 +6,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from qalens.functions.embedding import count_tokens
 from qalens.sources.collection import field_arrays
 
 
@@ -23,3 +24,9 @@ def test_bodies_are_parsed_a_few_at_a_time():
     bodies = pa.array(['{"a": 1, "b": "x", "c": [1, 2], "d": null}'] * 10_000)
     assert field_arrays(bodies)[9_999].as_py()[1]["raw"] == "x"
     assert _peak_mb(field_arrays, bodies) < 5
+
+
+def test_texts_are_embedded_a_few_at_a_time():
+    texts = pa.array(["red chair 12 red"] * 10_000)
+    assert sorted(count_tokens(texts, 256, False)[9_999].as_py())[-3:] == [1, 1, 2]
+    assert _peak_mb(count_tokens, texts, 256, True) < 20
