@@ -90,21 +90,23 @@ def rankings(asked: DataFrame, columns: DataFrame, cells: DataFrame) -> DataFram
 
     ``asked`` has ``table_name, metric, largest, n``. Each ranking is made once,
     however many questions ask for it, and parts of a table are ranked before
-    they meet in one task. Returns the keys and ``points``.
+    they meet in one task. What is asked for is small, a few rows a table, and goes
+    to where the values are: one table can hold most of them. Returns the keys and ``points``.
     """
     keys = ["table_name", "metric", "largest"]
     asked = asked.where("metric IS NOT NULL").distinct()
     deepest = asked.groupBy(*keys).agg(F.max("n").alias("deepest"))
-    wanted = deepest.select("table_name", "metric").distinct()
-    values = cells.select("table_name", "position", "entity", F.inline("numbers")).join(wanted, ["table_name", "metric"])
-    values = values.join(columns.select("table_name", F.col("entity").isNotNull().alias("named")), "table_name")
+    wanted = deepest.select("table_name", "metric").distinct().join(
+        columns.select("table_name", F.col("entity").isNotNull().alias("named")), "table_name")
+    values = cells.select("table_name", "position", "entity", F.inline("numbers")).join(
+        F.broadcast(wanted), ["table_name", "metric"])
     entities = values.where("named AND entity IS NOT NULL").groupBy("table_name", "metric", F.col("entity").alias("label")).agg(
         F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("value")).withColumn("position", F.lit(0).cast("bigint"))
     records = values.where("NOT named").select(
         "table_name", "metric", F.col("position").cast("string").alias("label"), F.col("value").cast("double"), "position")
     order = [F.when(F.col("largest"), -F.col("value")).otherwise(F.col("value")).asc_nulls_last(), "position", "label"]
     part = F.pmod(F.xxhash64("label"), F.lit(RANK_PARTS))
-    ranked = entities.unionByName(records).join(deepest, ["table_name", "metric"])
+    ranked = entities.unionByName(records).join(F.broadcast(deepest), ["table_name", "metric"])
     for spread in ([*keys, part], keys):
         ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*spread).orderBy(*order))) \
             .where(F.col("rank") <= F.col("deepest"))

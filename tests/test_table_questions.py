@@ -65,3 +65,20 @@ def test_rankings(spark, folder):
         10: ("stock", "product", ["Pump", "Pipe"], [8.0, 5.0]),
         11: ("sales", "product", ["Pipe"], [6.0]),
     }
+
+
+def test_values_of_a_long_table_stay_where_they_are(spark):
+    columns = spark.createDataFrame([("t", "name"), ("u", None)], "table_name string, entity string")
+    cells = spark.createDataFrame([("t", i, f"e{i % 3}", [("m", float(i))]) for i in range(9)] + [("u", 0, None, [("m", 1.0)])],
+                                  "table_name string, position long, entity string, numbers array<struct<metric:string,value:double>>")
+    asked = spark.createDataFrame([("t", "m", True, 2), ("t", "m", False, 1), ("u", "m", True, 5)],
+                                  "table_name string, metric string, largest boolean, n int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = table_questions.rankings(asked, columns, cells)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {(r.table_name, r.largest): [(p.label, p.value) for p in r.points] for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert got == {("t", True): [("e2", 15.0), ("e1", 12.0)], ("t", False): [("e0", 9.0)], ("u", True): [("0", 1.0)]}
