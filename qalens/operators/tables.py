@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from qalens.functions.numbers import nan_to_null
 from qalens.operators.ordering import rank_top, with_ordinal
+from qalens.session import materialize
 
 
 def metric_total(df: DataFrame, metric: str) -> DataFrame:
@@ -72,8 +73,12 @@ def top_rows(df: DataFrame, metric: str, label_cols: list[str], n: int = 5,
 
 
 def number_points(points: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Number points ``(x, y)`` from 1 in x then y order, within ``group_cols`` if given."""
-    return with_ordinal(points, ["x", "y"], "point_no", group_cols=group_cols or [])
+    """Number points ``(x, y)`` from 1 in x then y order, within ``group_cols`` if given.
+
+    The points are stored first: Spark reads them several times to draw the
+    ranges of their order, and parsing their dates each time takes longest.
+    """
+    return with_ordinal(materialize(points), ["x", "y"], "point_no", group_cols=group_cols or [])
 
 
 def time_series(df: DataFrame, x: str, y: str) -> DataFrame:

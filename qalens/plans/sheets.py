@@ -79,7 +79,9 @@ def _table_points(spark: SparkSession, folder: str, name: str) -> DataFrame:
     metrics = [f.name for f in table.schema.fields if isinstance(f.dataType, prof.NUMERIC_TYPES)
                and f.name != date and f.name not in LABELS[name]]
     values = F.array(*(F.struct(F.lit(m).alias("metric"), nan_to_null(m).alias("y")) for m in metrics))
-    return table.select(F.lit(name).alias("table_name"), x.cast("timestamp_ntz").alias("x"), F.inline(values))
+    # Dates are parsed once a row, not once a value.
+    return table.select(x.cast("timestamp_ntz").alias("x"), values.alias("values")).select(
+        F.lit(name).alias("table_name"), "x", F.inline("values"))
 
 
 def _sheet_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,7 @@ def _sheet_points(spark: SparkSession, folder: str) -> DataFrame:
     return records.join(dated, "file_path").select(
         F.col("file_path").alias("table_name"), "values",
         coerce_timestamp(F.try_element_at("values", F.col("date.column_no"))).alias("x"),
-        F.explode("metrics").alias("m")).select(
+        "metrics").select("table_name", "values", "x", F.explode("metrics").alias("m")).select(
         "table_name", "x", F.col("m.column_name").alias("metric"),
         nan_to_null(typed_sheets.as_double(F.try_element_at("values", F.col("m.column_no")),
                                            F.col("m.type"))).alias("y"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from qalens.operators.ordering import with_ordinal
+from qalens.operators.tables import number_points
 
 
 def test_hot_instant_is_numbered_by_many_tasks(spark):
@@ -29,3 +30,16 @@ def test_no_rows_and_repeated_rows(spark):
     found = sorted((r.source, r.position) for r in with_ordinal(rows, ["at"], "position", ["source"]).collect())
     assert found == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
     assert with_ordinal(rows.limit(0), ["at"], "position").count() == 0
+
+
+def test_points_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def slow(x):
+        made.add(1)
+        return x % 7
+
+    points = spark.range(500).select(slow("id").alias("x"), F.col("id").alias("y"))
+    assert number_points(points).count() == 500
+    assert made.value == 500
