@@ -1,7 +1,7 @@
 """Column profiles and column roles of a table.
 
-The profile is one aggregate over the table: per column, numeric or not,
-distinct non-null values and the share of rows that read as dates. The
+The profile counts each column's values, then looks at the distinct ones: per
+column, numeric or not, how many there are and the share of rows that read as dates. The
 roles (date, category, metric, entity) follow from names, types and the
 profile; the profile is one row per column, so it is the only thing that
 reaches the driver.
@@ -36,6 +36,15 @@ def _value(field: T.StructField):
     return c
 
 
+def _as_text(field: T.StructField):
+    """A column's value as a text that differs wherever the value does."""
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return (_value(field) + F.lit(0.0)).cast("string")  # -0.0 is 0.0
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(_value(field)).cast("string")  # local times can repeat
+    return F.hex(_value(field)) if isinstance(field.dataType, T.BinaryType) else _value(field).cast("string")
+
+
 def _date_rate(field: T.StructField):
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, T.StringType):
@@ -57,11 +66,22 @@ def _reshape(df: DataFrame, stats: DataFrame, distinct_name: str) -> DataFrame:
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Exact profile: ``column_name, position, is_numeric, n_rows, n_distinct, date_rate``."""
+    """Exact profile: ``column_name, position, is_numeric, n_rows, n_distinct, date_rate``.
+
+    Each distinct value is read as a date once, however many rows have it.
+    """
     fields = df.schema.fields
-    stats = df.agg(F.count(F.lit(1)).alias("_n_rows"),
-                   *[F.count_distinct(_value(f)).alias(f"_d{i}") for i, f in enumerate(fields)],
-                   *[_date_rate(f).alias(f"_r{i}") for i, f in enumerate(fields)])
+    texts = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    values = df.select(F.posexplode(F.array(*map(_as_text, fields))).alias("i", "value"))
+    counts = values.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("dated", F.when(
+        F.col("i").isin(texts), coerce_timestamp("value").isNotNull()).otherwise(F.col("value").isNotNull()))
+    n_rows = F.sum(F.when(F.col("i") == 0, F.col("n")))
+    stats = counts.agg(
+        F.coalesce(n_rows, F.lit(0)).alias("_n_rows"),
+        *[F.count(F.when(F.col("i") == i, F.col("value"))).alias(f"_d{i}") for i in range(len(fields))],
+        *[(F.sum(F.when(F.col("i") == i, F.when(F.col("dated"), F.col("n")).otherwise(0))) / n_rows
+           if i in texts or isinstance(f.dataType, TEMPORAL_TYPES) else F.lit(None).cast("double")).alias(f"_r{i}")
+          for i, f in enumerate(fields)])
     return _reshape(df, stats, "n_distinct")
 
 

@@ -7,6 +7,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from qalens.operators import profile as prof
 from qalens.plans import profiling, questions
 from tests.oracle import assert_same
 
@@ -68,6 +69,17 @@ def test_profile_columns_matches_sql(spark, medium_dir):
     assert_same(profiling.profile_columns(spark, medium_dir), medium_dir, profiling.PROFILE_COLUMNS_SQL)
 
 
+def test_profile_reads_each_value_once(spark):
+    rows = [("2024-01-02", 0.0, 1), ("2024-01-02", -0.0, 2), ("x", float("nan"), None), (None, None, 2)]
+    table = spark.createDataFrame(rows, "day string, size double, n int")
+    found = prof.profile(table)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [
+        ("day", 1, False, 4, 2, 0.5), ("n", 3, True, 4, 2, None), ("size", 2, True, 4, 1, None)]
+    assert sorted(map(tuple, prof.profile(table.limit(0)).collect())) == [
+        ("day", 1, False, 0, 0, None), ("n", 3, True, 0, 0, None), ("size", 2, True, 0, 0, None)]
+
+
 def test_approx_profile_exact_when_small(spark, medium_dir):
     exact = {r.column_name: r.n_distinct for r in profiling.profile_columns(spark, medium_dir).collect()}
     for r in profiling.approx_profile_columns(spark, medium_dir).collect():
