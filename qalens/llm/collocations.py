@@ -25,6 +25,8 @@ UNKNOWN = "und"
 LONGEST = 5
 LEAST = 100
 BITS = 1 << 26
+#: Each hash sets a bit for each of these shifts: a rare phrase is held only if it meets set bits at all of them.
+SHIFTS = (0, 19, 38)
 SLICE_BYTES = 2 << 20
 RANK_PARTS = 64
 #: Counters that a task keeps to merge before it passes them on, and stripes that it passes on at once.
@@ -95,9 +97,24 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
 
 
 def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the bit of each hash is set."""
-    at = hashes & (BITS - 1)
-    return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+    """Whether all bits of each hash are set."""
+    held = np.ones(len(hashes), bool)
+    for shift in SHIFTS:
+        at = hashes >> shift & (BITS - 1)
+        held &= (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+    return held
+
+
+def _held_starts(words: Words, bits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, where the phrases lie that ``bits`` hold together with all shorter phrases in them."""
+    shorter = np.ones(len(words.ids) + 1, bool)
+    for length in range(1, LONGEST + 1):
+        starts = words.starts(length)
+        starts = starts[shorter[starts] & shorter[starts + 1]] if length > 1 else starts
+        starts = starts[_held(bits, words.hashed(starts, length))]
+        shorter = np.zeros(len(words.ids) + 1, bool)
+        shorter[starts] = True
+        yield length, starts
 
 
 def _frequent_hashes(texts: DataFrame, length: int, known: np.ndarray) -> DataFrame:
@@ -124,14 +141,15 @@ def _frequent_hashes(texts: DataFrame, length: int, known: np.ndarray) -> DataFr
 
 
 def _bit_set(hashes: DataFrame) -> np.ndarray:
-    """``BITS`` bits, of which those of ``hashes`` are set: a table of fixed size, however many there are.
+    """``BITS`` bits, of which those of ``hashes`` are set, in a table of fixed size however many there are.
 
     Spark builds it in parts. With very many hashes more bits are set by
     chance and more phrases counted in vain, but none is missed.
     """
     size = 1 << 15
-    bit = F.col("hash").bitwiseAND(BITS - 1)
-    parts = hashes.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit % size).alias("bits"))
+    bit = F.col("bit")
+    bits = hashes.select(F.explode(F.array(*(F.shiftrightunsigned("hash", x).bitwiseAND(BITS - 1) for x in SHIFTS))).alias("bit"))
+    parts = bits.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit % size).alias("bits"))
     out = np.zeros((BITS // size, size // 8), np.uint8)
     for row in parts.toLocalIterator():
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
@@ -150,9 +168,7 @@ def _merged_stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         held, rows = [], 0
         for lang, words in _texts_by_language(batches):
             held.append(_counters(lang, 0, [""], [0, 1], [None], [len(words.ids)]))
-            for length in range(1, LONGEST + 1):
-                starts = words.starts(length)
-                starts = starts[_held(bits.value, words.hashed(starts, length))]
+            for length, starts in _held_starts(words, bits.value):
                 held.append(_counters(lang, length, *words.stripes(starts, length)))
             rows += sum(x.num_rows for x in held[-LONGEST - 1:])
             if rows > HELD_COUNTERS:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from qalens.llm import collocations
@@ -52,6 +53,14 @@ def test_equals_counts_of_all_phrases(spark, monkeypatch):
     assert collocations.collocations(table.limit(0)).collect() == []
 
 
+def test_rare_phrases_are_seldom_taken_for_frequent_ones(spark):
+    hashes = spark.range(1_000_000).select(F.xxhash64("id").alias("hash"))
+    bits = collocations._bit_set(hashes)
+    others = spark.range(1_000_000, 1_200_000).select(F.xxhash64("id").alias("hash"))
+    held = [collocations._held(bits, np.array([r.hash for r in x.collect()])) for x in (hashes.limit(1000), others)]
+    assert held[0].all() and held[1].mean() < 0.001
+
+
 def test_products_beyond_64_bits(spark):
     a, n, l, r = 3 * 10**12 + 7, 9 * 10**14 + 1, 5 * 10**12 + 3, 4 * 10**12 + 9
     row = spark.createDataFrame([(a, n, l, r)], "a bigint, n bigint, l bigint, r bigint")
